@@ -51,7 +51,8 @@ def user_activity(
 ) -> DataFrame:
     """One row per roster row with its signals, effective last activity and idle days.
 
-    roster: (email, user_id). events: flat audit events (see idlescope.sources.audit).
+    roster: (email, user_id), plus any columns to carry through (appended at the end).
+    events: flat audit events (see idlescope.sources.audit).
     external_starts: optional (email, hr_start_ts), ranked after audit onboarding and
         before the floor; onboarded_ts keeps the audit value only.
     latest_provisioning: baseline re-added accounts on their latest provisioning event.
@@ -61,7 +62,8 @@ def user_activity(
     onboarded = signals.first_provisioning(events, policy, latest=latest_provisioning)
     floor = signals.audit_floor(events, policy).scalar()
 
-    joined = roster.select("email", "user_id").join(logins, "email", "left").join(onboarded, "email", "left")
+    extra = [c for c in roster.columns if c not in ("email", "user_id")]
+    joined = roster.join(logins, "email", "left").join(onboarded, "email", "left")
     fallbacks = [F.col("last_login_ts"), F.col("onboarded_ts")]
     if external_starts is not None:
         joined = joined.join(external_starts.select("email", "hr_start_ts"), "email", "left")
@@ -75,7 +77,8 @@ def user_activity(
         "onboarded_ts",
         F.col("last_login_ts").isNull().alias("never_logged_in"),
         F.coalesce(*fallbacks).alias("effective_last_activity"),
-    ).withColumn("days_inactive", days_from("effective_last_activity", as_of))
+        *extra,
+    ).select(*CANDIDATE_COLUMNS[:-1], days_from("effective_last_activity", as_of).alias("days_inactive"), *extra)
 
 
 def inactive_candidates(
