@@ -129,7 +129,7 @@ def deactivation_waves(targets: DataFrame, first_wave: int = 10, ranges: int = 6
     guess = F.ceil(F.log2(q / F.lit(first_wave) + F.lit(1))).cast("int")
 
     def filled(k: Column) -> Column:
-        return F.lit(first_wave).cast("long") * (F.shiftleft(F.lit(1).cast("long"), k) - F.lit(1))
+        return F.lit(first_wave).cast("long") * (F.pow(F.lit(2), k).cast("long") - F.lit(1))
 
     k = (
         F.when(filled(guess - F.lit(1)) >= q, guess - F.lit(1))

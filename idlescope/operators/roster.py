@@ -3,7 +3,7 @@ and the checks that catch a defective export before it is published."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROSTER_COLUMNS = ("email", "user_id")
@@ -76,13 +76,14 @@ def page_problems(pages: DataFrame) -> DataFrame:
     )
 
 
-def roster_count_check(roster: DataFrame, expected_total: int) -> DataFrame:
+def roster_count_check(roster: DataFrame, expected_total: int | Column) -> DataFrame:
     """One row comparing the roster size with the account total the operator expects,
     which catches a directory listing that stopped early."""
+    expected = (expected_total if isinstance(expected_total, Column) else F.lit(expected_total)).cast("bigint")
     return roster.agg(F.count(F.lit(1)).alias("roster_rows")).select(
         "roster_rows",
-        F.lit(expected_total).cast("bigint").alias("expected_total"),
-        (F.col("roster_rows") == F.lit(expected_total).cast("bigint")).alias("matches"),
+        expected.alias("expected_total"),
+        (F.col("roster_rows") == expected).alias("matches"),
     )
 
 

@@ -24,7 +24,7 @@ def roster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the roster of enabled accounts from the directory export and replace the
     published roster table; logs the roster size."""
     review = Review(spark, tables_dir)
-    stored = publish(review.roster(), "roster")
+    stored = publish(review.roster(), "roster", review.namespace)
     log.info("roster rows: %d", stored.count())
     return stored
 
@@ -65,9 +65,11 @@ def inactivity_detection(
     the flagged rows, logs the candidate count and returns the stored candidates.
     """
     review = Review.open(spark, tables_dir, as_of, policy)
-    roster = publish(review.roster(), "roster")
+    roster = publish(review.roster(), "roster", review.namespace)
     candidates = publish(
-        detection.inactive_candidates(roster, review.events(), review.as_of, policy), "inactive_candidates"
+        detection.inactive_candidates(roster, review.events(), review.as_of, policy),
+        "inactive_candidates",
+        review.namespace,
     )
     log.info("candidates flagged: %d", candidates.count())
     return candidates

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,14 @@ class Review:
         policy.validate()
         return cls(spark, tables_dir, tables.resolve_as_of(spark, tables_dir, as_of), policy)
 
+    @property
+    def namespace(self) -> str:
+        """Folder for this input's published tables: one set of result tables per input
+        folder, so incremental tables never mix events of different logs."""
+        folder = os.path.abspath(self.tables_dir)
+        digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:8]
+        return f"{os.path.basename(folder.rstrip(os.sep)) or 'tables'}-{digest}"
+
     def with_policy(self, policy: Policy) -> "Review":
         policy.validate()
         return dataclasses.replace(self, policy=policy)
