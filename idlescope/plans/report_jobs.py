@@ -175,7 +175,8 @@ def audit_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Publishes the de-duplicated log (one copy per event) and the quarantine table, and
     returns the quarantine (event_id, copies, issues)."""
-    audit = Review(spark, tables_dir).audit()
+    r = Review(spark, tables_dir)
+    audit = r.audit()
     per_event = publish(quality.audit_event_issues(audit), "audit_events_checked", r.namespace)
     publish(per_event.select(*audit.columns), "audit_events_clean", r.namespace)
     return publish(quality.quarantined(per_event), "audit_quarantine", r.namespace)

@@ -66,7 +66,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm_value(v):
@@ -82,6 +82,14 @@ def _norm_value(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        if not v:
+            return ()
+        return ("{}", tuple(sorted((str(k), _norm_value(x)) for k, x in v.items())))
+    if isinstance(v, list) and v and all(isinstance(x, tuple) and len(x) == 2 and isinstance(x[0], str) for x in v):
+        return _norm_value(dict(v))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
