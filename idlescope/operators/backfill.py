@@ -41,6 +41,15 @@ def candidates_at(roster: DataFrame, events: DataFrame, run_dates: list[dt.date]
                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Candidates of a detection run at each run date, each over only the events before it.
 
+    Columns: as_of, then the candidate columns."""
+    activity = activity_at(roster, events, run_dates, policy)
+    return activity.where(F.col("days_inactive") >= F.lit(policy.inactivity_days))
+
+
+def activity_at(roster: DataFrame, events: DataFrame, run_dates: list[dt.date],
+                policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """User activity of every roster row at each run date, over only the events before it.
+
     Columns: as_of, then the candidate columns."""
     policy.validate()
     runs = sorted(set(run_dates))
@@ -83,7 +92,7 @@ def candidates_at(roster: DataFrame, events: DataFrame, run_dates: list[dt.date]
         effective.alias("effective_last_activity"),
         F.datediff(F.col("as_of"), utc_date(effective)).alias("days_inactive"),
     )
-    return out.where(F.col("days_inactive") >= F.lit(policy.inactivity_days))
+    return out
 
 
 def dormancy_trend(flagged_by_run: DataFrame, run_dates: list[dt.date]) -> DataFrame:
