@@ -154,7 +154,7 @@ def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events
                   available_now: bool, processing_time: str, max_files_per_trigger: int | None) -> StreamingQuery:
     """Merge the batch's selected events into a de-duplicated event table, then recompute
     the windows of every date the batch touched from that table and replace those dates'
-    partitions of the result table."""
+    rows of the result table (one row per window and group, small next to the log)."""
     r = Review(spark, tables_dir)
     events_path = table_location(spark, f"{name}_events", r.namespace)
     result_path = table_location(spark, name, r.namespace)
@@ -166,14 +166,11 @@ def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events
             return
         stored = merge_events(selected, events_path)
         recent = stored.where(F.col(PART_COLUMN).isin(dates))
-        (
-            aggregate(recent)
-            .withColumn(PART_COLUMN, utc_date("window_start"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART_COLUMN)
-            .parquet(result_path)
-        )
+        fresh = aggregate(recent).withColumn(PART_COLUMN, utc_date("window_start"))
+        previous = read_if_exists(batch.sparkSession, result_path)
+        if previous is not None:
+            fresh = previous.where(~F.col(PART_COLUMN).isin(dates)).unionByName(fresh)
+        replace_in_place(fresh, result_path)
 
     writer = (
         audit_stream(spark, tables_dir, max_files_per_trigger)
