@@ -36,6 +36,18 @@ def publish(df: DataFrame, name: str, namespace: str = "dormancy") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_to_catalog(df: DataFrame, table: str) -> DataFrame:
+    """Replace a catalog table `schema.name` (creating the schema if needed) and return it.
+
+    For deployments with a metastore; the table's files live where the catalog puts them."""
+    spark = df.sparkSession
+    schema, _, name = table.rpartition(".")
+    if schema:
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", args={"schema": schema})
+    df.write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def read_published(spark: SparkSession, name: str, namespace: str = "dormancy") -> DataFrame:
     return spark.read.parquet(table_location(spark, name, namespace))
 
