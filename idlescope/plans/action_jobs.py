@@ -25,6 +25,23 @@ def _targets(r: Review) -> DataFrame:
     return actions.deactivation_targets(r.candidates(), r.table("safelist_entries"))
 
 
+def deactivation_targets(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Candidates whose email matches no lower-cased safelist entry."""
+    return _targets(Review.open(spark, tables_dir, as_of, policy))
+
+
+def canary_target(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The single trial account: the first target in trial order (at most one row)."""
+    return actions.canary_target(_targets(Review.open(spark, tables_dir, as_of, policy)))
+
+
+def roster_from_scim_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster rows from the landed SCIM pages, without publishing."""
+    return ros.roster_from_scim_pages(Review(spark, tables_dir).table("scim_user_pages"))
+
+
 def deactivation_dry_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Plan the single trial deactivation in dry-run mode, after the safelist; writes the plan."""

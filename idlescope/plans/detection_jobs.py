@@ -108,3 +108,15 @@ def run_counts(
     active = review.roster().agg(F.count(F.lit(1)).alias("active_users"))
     flagged = review.candidates().agg(F.count(F.lit(1)).alias("flagged_users"))
     return active.select("active_users", flagged.scalar().alias("flagged_users"))
+
+
+def active_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enabled accounts of the directory export as (email, user_id), without publishing."""
+    return Review(spark, tables_dir).roster()
+
+
+def inactive_candidates(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The candidate rows of a review, computed without publishing any table."""
+    return Review.open(spark, tables_dir, as_of, policy).candidates()

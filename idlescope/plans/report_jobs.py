@@ -237,3 +237,14 @@ def leavers_still_active(spark: SparkSession, tables_dir: str, as_of: dt.date |
     """Enabled accounts whose owner has left according to HR, with their last counted login."""
     r = Review.open(spark, tables_dir, as_of, policy)
     return hr.leavers_still_active(r.activity(), r.table("hr_starts"), r.as_of)
+
+
+def action_profile(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Events and time span of each action of the audited service, busiest first."""
+    return rev.action_profile(Review(spark, tables_dir, policy=policy).events(), policy)
+
+
+def baseline_summary(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Never-logged-in candidates split by onboarding evidence versus the floor."""
+    return rev.baseline_summary(Review.open(spark, tables_dir, as_of, policy).candidates())
