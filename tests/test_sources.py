@@ -64,3 +64,29 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
     assert main(["run_counts", sf0001, "--as-of", "2026-01-02", "--output", str(out)]) == 0
     row = spark.read.parquet(str(out)).first()
     assert row["active_users"] > 0
+
+
+def test_landed_page_files_and_json_export(spark, tmp_path):
+    from idlescope.operators import roster
+    from idlescope.sources.landed import directory_export, landed_pages
+
+    # Made-up landed responses: two pages, one throttled body, one empty last page.
+    pages = {
+        "p1.json": {"Resources": [{"id": "1", "userName": "A@x.com", "active": True}, {"id": "2", "userName": "b@x.com"}]},
+        "p2.json": {"Resources": [{"id": "3", "userName": "c@x.com", "active": False}]},
+        "p3.json": {"status": "429", "detail": "Too many requests"},
+        "p4.json": {"Resources": []},
+    }
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    for name, body in pages.items():
+        (folder / name).write_text(json.dumps(body, indent=2))
+    landed = landed_pages(spark, str(folder))
+    assert sorted(tuple(r) for r in roster.roster_from_scim_pages(landed).collect()) == [("a@x.com", "1"), ("b@x.com", "2")]
+    problems = sorted(r["problem"] for r in roster.page_problems(landed).collect())
+    assert problems == ["empty_list", "no_user_list"]
+
+    export = tmp_path / "export.json"
+    export.write_text('{"id": "1", "userName": "A@x.com", "active": true}\n{"id": "2", "userName": "b@x.com", "active": null}\n')
+    users = directory_export(spark, str(export), "json")
+    assert [tuple(r) for r in roster.active_roster(users).collect()] == [("a@x.com", "1")]
