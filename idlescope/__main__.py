@@ -5,9 +5,8 @@
 
 or on a cluster: spark-submit --py-files idlescope.zip idlescope/__main__.py <job> <tables>.
 
-Without --output the first rows are shown. Spark settings come from spark-submit or the
-environment; the job reads the table folder given and writes nothing else than its own
-published tables and the output.
+Without --output the first rows are shown; an existing --output path is never replaced.
+Spark settings come from spark-submit or the environment.
 """
 
 from __future__ import annotations
@@ -43,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
     parser.add_argument("--inactivity-days", type=int)
     parser.add_argument("--lookback-days", type=int)
-    parser.add_argument("--output", help="write the result as Parquet here (replaced)")
+    parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -66,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"idlescope-{args.job}").getOrCreate()
     result = job(spark, args.tables_dir, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -173,13 +173,12 @@ def audit_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine audit events that are copied or lack fields the signals need.
 
-    Publishes the de-duplicated log (one copy per event) and the quarantine table, and
-    returns the quarantine (event_id, copies, issues)."""
+    One shuffle on event_id yields the de-duplicated log (one copy per event, with its
+    copy count and issues), which is published once; the quarantine table is then read
+    from its three narrow columns. Returns the quarantine (event_id, copies, issues)."""
     r = Review(spark, tables_dir)
-    audit = r.audit()
-    per_event = publish(quality.audit_event_issues(audit), "audit_events_checked", r.namespace)
-    publish(per_event.select(*audit.columns), "audit_events_clean", r.namespace)
-    return publish(quality.quarantined(per_event), "audit_quarantine", r.namespace)
+    clean = publish(quality.audit_event_issues(r.audit()), "audit_events_clean", r.namespace)
+    return publish(quality.quarantined(clean), "audit_quarantine", r.namespace)
 
 
 def directory_export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

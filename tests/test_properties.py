@@ -88,3 +88,23 @@ def test_publishing_twice_keeps_only_the_second_result(spark, review):
     publish(spark.createDataFrame([(1,), (2,)], "x INT"), "twice", "tests")
     stored = publish(spark.createDataFrame([(3,)], "x INT"), "twice", "tests")
     assert [r["x"] for r in stored.collect()] == [3]
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/Los_Angeles"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, zone):
+    from idlescope.plans import history_jobs, report_jobs
+
+    def snapshot():
+        candidates = sorted((r["user_id"], r["days_inactive"], r["never_logged_in"]) for r in
+                            Review.open(spark, sf001).candidates().collect())
+        trend = sorted(tuple(r) for r in history_jobs.monthly_dormancy_backfill(spark, sf001).collect())
+        spans = [(r["span_days"], r["covers_policy"]) for r in report_jobs.audit_span_check(spark, sf001).collect()]
+        return candidates, trend, spans
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
