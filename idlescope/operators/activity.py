@@ -256,3 +256,32 @@ def dormancy_by_group(activity_with_groups: DataFrame, policy: Policy = DEFAULT_
             F.count_if(F.col("flagged") & F.col("never_logged_in")).alias("never_logged_in"),
         )
     )
+
+
+def workspace_dormancy(roster: DataFrame, events: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Enabled accounts' workspace access that has gone unused: per roster row and workspace
+    (not account level) with a counted login, the latest one, kept when it is at least the
+    threshold before the review date."""
+    per_workspace = (
+        signals.counted_logins(events, policy, None)
+        .where(F.col("workspace_id") != F.lit(policy.account_workspace))
+        .groupBy("email", "workspace_id")
+        .agg(F.max("event_time").alias("last_workspace_login"))
+    )
+    days = days_from("last_workspace_login", as_of)
+    return (
+        roster.select("email", "user_id")
+        .join(per_workspace, "email")
+        .select("email", "user_id", "workspace_id", "last_workspace_login", days.alias("days_since_login"))
+        .where(F.col("days_since_login") >= F.lit(policy.inactivity_days))
+    )
+
+
+def dormant_service_principals(events: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Non-human actors (no '@') whose latest event of any kind is at least the threshold
+    before the review date, with their history size."""
+    return (
+        service_principal_activity(events, as_of, policy)
+        .where(F.col("days_since_last") >= F.lit(policy.inactivity_days))
+        .select("actor", "events", "last_seen", "days_since_last")
+    )

@@ -167,3 +167,27 @@ def threshold_sensitivity(
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def candidate_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the candidate list moved between two runs, keyed by user_id: accounts that
+    entered, left, or stayed with a different evidence basis."""
+    b = before.select("user_id", F.col("email").alias("email_b"), evidence_basis().alias("basis_before"),
+                      F.col("days_inactive").alias("days_inactive_before"))
+    a = after.select("user_id", F.col("email").alias("email_a"), evidence_basis().alias("basis_after"),
+                     F.col("days_inactive").alias("days_inactive_after"))
+    j = b.join(a, "user_id", "full_outer")
+    change = (
+        F.when(F.col("basis_before").isNull(), F.lit("entered"))
+        .when(F.col("basis_after").isNull(), F.lit("left"))
+        .when(F.col("basis_before") != F.col("basis_after"), F.lit("basis_changed"))
+    )
+    return j.select(
+        "user_id",
+        F.coalesce("email_a", "email_b").alias("email"),
+        change.alias("change"),
+        "basis_before",
+        "basis_after",
+        "days_inactive_before",
+        "days_inactive_after",
+    ).where(F.col("change").isNotNull())

@@ -247,3 +247,18 @@ def baseline_summary(spark: SparkSession, tables_dir: str, as_of: dt.date | None
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Never-logged-in candidates split by onboarding evidence versus the floor."""
     return rev.baseline_summary(Review.open(spark, tables_dir, as_of, policy).candidates())
+
+
+def workspace_dormancy(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Workspaces where an enabled account has not signed in for the threshold: access to
+    remove before, or instead of, deactivating the account."""
+    r = Review.open(spark, tables_dir, as_of, policy)
+    return act.workspace_dormancy(r.roster(), r.events(), r.as_of, policy)
+
+
+def dormant_service_principals(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                               policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Service principals idle for the threshold, which the person-only review never flags."""
+    r = Review.open(spark, tables_dir, as_of, policy)
+    return act.dormant_service_principals(r.events(), r.as_of, policy)
