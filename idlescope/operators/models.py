@@ -125,13 +125,17 @@ def classify_actions(profiles: DataFrame, policy: Policy = DEFAULT_POLICY, min_s
         .when(signals.is_provisioning(policy), F.lit("provisioning"))
         .otherwise(F.lit("unclassified"))
     )
-    centroid = profiles.where(signals.is_login(policy)).agg(*[F.avg(c).alias(f"c_{c}") for c in _PROFILE])
-    j = profiles.join(F.broadcast(centroid), how="left")
-    dot = sum((F.col(c) * F.col(f"c_{c}") for c in _PROFILE), F.lit(0.0))
+    # The mean login profile is one row: a scalar subquery, computed once, no join.
+    centroid = (
+        profiles.where(signals.is_login(policy))
+        .agg(F.struct(*[F.avg(c).alias(c) for c in _PROFILE]).alias("c"))
+        .scalar()
+    )
+    dot = sum((F.col(c) * centroid.getField(c) for c in _PROFILE), F.lit(0.0))
     norm_a = F.sqrt(sum((F.col(c) * F.col(c) for c in _PROFILE), F.lit(0.0)))
-    norm_b = F.sqrt(sum((F.col(f"c_{c}") * F.col(f"c_{c}") for c in _PROFILE), F.lit(0.0)))
+    norm_b = F.sqrt(sum((centroid.getField(c) * centroid.getField(c) for c in _PROFILE), F.lit(0.0)))
     similarity = F.when((norm_a > 0) & (norm_b > 0), dot / (norm_a * norm_b))
-    return j.select(
+    return profiles.select(
         "action_name",
         role.alias("role"),
         "events",
