@@ -43,9 +43,11 @@ class Review:
     def namespace(self) -> str:
         """Folder for this input's published tables: one set of result tables per input
         folder, so incremental tables never mix events of different logs."""
-        folder = os.path.abspath(self.tables_dir)
+        folder = self.tables_dir.rstrip("/")
+        if "://" not in folder and not folder.startswith("file:"):
+            folder = os.path.abspath(folder)
         digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:8]
-        return f"{os.path.basename(folder.rstrip(os.sep)) or 'tables'}-{digest}"
+        return f"{folder.rsplit('/', 1)[-1] or 'tables'}-{digest}"
 
     def with_policy(self, policy: Policy) -> "Review":
         policy.validate()

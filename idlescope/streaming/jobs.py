@@ -35,13 +35,21 @@ def audit_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
 
     The log may be a folder of Parquet files or a single file; a single file is read
     through its folder with a file-name filter."""
-    path = tables.table_path(tables_dir, "audit_events")
+    path = tables.table_path(tables_dir, "audit_events").rstrip("/")
     reader = spark.readStream.schema(tables.AUDIT_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if not _is_single_file(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file rather than a folder, asked through Spark's own file
+    listing so it works on any Hadoop-compatible store."""
+    files = spark.read.schema(tables.AUDIT_EVENTS_SCHEMA).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == path.rsplit("/", 1)[-1]
 
 
 def _checkpoint(spark: SparkSession, namespace: str, job: str) -> str:
