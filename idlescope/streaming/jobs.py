@@ -24,7 +24,7 @@ from idlescope.functions.columns import is_human, utc_date
 from idlescope.operators import signals
 from idlescope.plans.publish import table_location
 from idlescope.plans.review import Review
-from idlescope.plans.tables import PART_COLUMN, merge_events, read_if_exists, replace_in_place
+from idlescope.plans.tables import PART_COLUMN, merge_events, read_if_exists, read_partitions, replace_in_place
 from idlescope.policy import DEFAULT_POLICY, Policy
 from idlescope.sources import tables
 from idlescope.sources.audit import flat_events
@@ -86,7 +86,7 @@ def start_audit_ingest(spark: SparkSession, tables_dir: str, available_now: bool
     target = table_location(spark, "audit_events_stream", r.namespace)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_events(batch, target)
+        merge_events(batch, target, read_back=False)
 
     writer = (
         audit_stream(spark, tables_dir, max_files_per_trigger)
@@ -172,8 +172,8 @@ def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events
         dates = _touched_dates(selected)
         if not dates:
             return
-        stored = merge_events(selected, events_path)
-        recent = stored.where(F.col(PART_COLUMN).isin(dates))
+        merge_events(selected, events_path, read_back=False)
+        recent = read_partitions(batch.sparkSession, events_path, dates)
         fresh = aggregate(recent).withColumn(PART_COLUMN, utc_date("window_start"))
         previous = read_if_exists(batch.sparkSession, result_path)
         if previous is not None:
