@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -86,3 +87,17 @@ def active_patch_payload(value: str) -> Column:
 def sorted_distinct(c: str | Column) -> Column:
     """Aggregate: the distinct non-null values of a column, sorted ascending."""
     return F.array_sort(F.collect_set(col(c)))
+
+
+def literal_rows(spark: SparkSession, name: str, values, data_type: str) -> DataFrame:
+    """A one-column frame of literal values, built inside the JVM (no Python workers):
+    an array literal exploded over a one-row range."""
+    array_type = f"array<{data_type}>"
+    items = F.array(*[F.lit(v) for v in values]).cast(array_type) if values else F.array().cast(array_type)
+    return spark.range(1).select(F.explode(items).alias(name))
+
+
+def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
+    """No rows with the given schema, built inside the JVM."""
+    schema = StructType.fromDDL(ddl)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

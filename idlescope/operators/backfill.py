@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlescope.functions.columns import utc_date
+from idlescope.functions.columns import empty_frame, literal_rows, utc_date
 from idlescope.operators import signals
 from idlescope.policy import DEFAULT_POLICY, Policy
 
@@ -54,9 +54,10 @@ def activity_at(roster: DataFrame, events: DataFrame, run_dates: list[dt.date],
     policy.validate()
     runs = sorted(set(run_dates))
     if not runs:
-        return roster.sparkSession.createDataFrame(
-            [], "as_of DATE, email STRING, user_id STRING, last_login_ts TIMESTAMP, onboarded_ts TIMESTAMP, "
-            "never_logged_in BOOLEAN, effective_last_activity TIMESTAMP, days_inactive INT"
+        return empty_frame(
+            roster.sparkSession,
+            "as_of DATE, email STRING, user_id STRING, last_login_ts TIMESTAMP, onboarded_ts TIMESTAMP, "
+            "never_logged_in BOOLEAN, effective_last_activity TIMESTAMP, days_inactive INT",
         )
     run_array = F.array(*[F.lit(d) for d in runs])
     lookback = policy.lookback_days
@@ -98,7 +99,7 @@ def activity_at(roster: DataFrame, events: DataFrame, run_dates: list[dt.date],
 def dormancy_trend(flagged_by_run: DataFrame, run_dates: list[dt.date]) -> DataFrame:
     """Per run date: flagged, never-logged-in and floor-based counts (zeros included)."""
     spark = flagged_by_run.sparkSession
-    runs = spark.createDataFrame([(d,) for d in sorted(set(run_dates))], "as_of DATE")
+    runs = literal_rows(spark, "as_of", sorted(set(run_dates)), "date")
     counts = flagged_by_run.groupBy("as_of").agg(
         F.count(F.lit(1)).alias("flagged"),
         F.count_if("never_logged_in").alias("never_logged_in"),

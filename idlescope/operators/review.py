@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlescope.functions.columns import days_from, evidence_basis
+from idlescope.functions.columns import days_from, evidence_basis, literal_rows
 from idlescope.operators import signals
 from idlescope.policy import DEFAULT_POLICY, Policy
 
@@ -35,10 +35,9 @@ def action_coverage(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     role is 'login', 'provisioning' or 'unclassified' by exact membership; a configured
     action never seen has 0 events. The configured names are unioned in, not joined, so
     the plan is one aggregation."""
-    spark = events.sparkSession
-    configured = spark.createDataFrame(
-        [(a, 0) for a in dict.fromkeys(policy.login_actions + policy.provisioning_actions)],
-        "action_name STRING, events BIGINT",
+    names = list(dict.fromkeys(policy.login_actions + policy.provisioning_actions))
+    configured = literal_rows(events.sparkSession, "action_name", names, "string").withColumn(
+        "events", F.lit(0).cast("bigint")
     )
     seen = events.where(signals.in_service(policy)).groupBy("action_name").agg(F.count(F.lit(1)).alias("events"))
     role = (

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idlescope.functions.columns import is_human, utc_date
+from idlescope.functions.columns import empty_frame, is_human, utc_date
 from idlescope.operators import signals
 from idlescope.plans.publish import table_location
 from idlescope.plans.review import Review
@@ -68,7 +68,7 @@ def _run(stream_writer, available_now: bool, processing_time: str) -> StreamingQ
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The result table, or no rows with its schema when nothing has arrived yet."""
-    empty = spark.createDataFrame([], schema)
+    empty = empty_frame(spark, schema)
     found = read_if_exists(spark, path)
     return empty if found is None else found.select(*empty.columns)
 
