@@ -96,3 +96,33 @@ def test_history_jobs_rerun_unchanged(spark, landed):
     assert sorted(tuple(r) for r in history_jobs.candidate_history_upsert(spark, folder).collect()) == hist
     archive_first = history_jobs.audit_archive_ingest(spark, folder).count()
     assert history_jobs.audit_archive_ingest(spark, folder).count() == archive_first
+
+
+def test_candidate_runs_one_by_one_equal_all_at_once(spark, sf001, tmp_path):
+    original = spark.conf.get("idlescope.output.dir")
+    spark.conf.set("idlescope.output.dir", str(tmp_path / "together"))
+    try:
+        together = sorted(tuple(r) for r in history_jobs.candidate_history_upsert(spark, sf001).collect())
+        spark.conf.set("idlescope.output.dir", str(tmp_path / "one-by-one"))
+        single = sorted(
+            tuple(r) for r in history_jobs.candidate_history_upsert(spark, sf001, one_run_at_a_time=True).collect()
+        )
+        again = sorted(
+            tuple(r) for r in history_jobs.candidate_history_upsert(spark, sf001, one_run_at_a_time=True).collect()
+        )
+    finally:
+        spark.conf.set("idlescope.output.dir", original)
+    assert single == together == again
+
+
+def test_defective_export_is_not_published(spark, tmp_path):
+    from idlescope.plans import action_jobs
+
+    # A made-up export with a repeated id and a missing name.
+    folder = tmp_path / "tables"
+    spark.createDataFrame(
+        [("1", "a@x.com", True), ("1", "b@x.com", True), ("2", None, True)],
+        "id STRING, userName STRING, active BOOLEAN",
+    ).write.parquet(str(folder / "directory_users.parquet"))
+    with pytest.raises(ValueError, match="duplicate_id=2"):
+        action_jobs.publish_checked_roster(spark, str(folder))
