@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -168,11 +169,15 @@ def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events
     result_path = table_location(spark, name, r.namespace)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        selected = select_events(flat_events(batch))
-        dates = _touched_dates(selected)
-        if not dates:
-            return
-        merge_events(selected, events_path, read_back=False)
+        # The selected rows (a few narrow columns) are read three times: kept once.
+        selected = select_events(flat_events(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = _touched_dates(selected)
+            if not dates:
+                return
+            merge_events(selected, events_path, read_back=False)
+        finally:
+            selected.unpersist()
         recent = read_partitions(batch.sparkSession, events_path, dates)
         fresh = aggregate(recent).withColumn(PART_COLUMN, utc_date("window_start"))
         previous = read_if_exists(batch.sparkSession, result_path)
