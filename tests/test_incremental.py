@@ -126,3 +126,24 @@ def test_defective_export_is_not_published(spark, tmp_path):
     ).write.parquet(str(folder / "directory_users.parquet"))
     with pytest.raises(ValueError, match="duplicate_id=2"):
         action_jobs.publish_checked_roster(spark, str(folder))
+
+
+def test_merge_files_follow_row_counts(spark, tmp_path, monkeypatch):
+    from idlescope.plans import tables as table_ops
+
+    monkeypatch.setattr(table_ops, "ROWS_PER_FILE", 10)
+    rows = [(f"big{i}", "2025-03-01 10:00:00") for i in range(100)] + [
+        (f"small{i}", f"2025-03-{2 + i:02d} 10:00:00") for i in range(5)
+    ]
+    df = spark.createDataFrame(rows, "event_id STRING, event_time STRING").withColumn(
+        "event_time", F.to_timestamp("event_time")
+    )
+    path = tmp_path / "events"
+    stored = merge_events(df, str(path))
+    assert stored.count() == 105
+
+    def files(day):
+        return [f for f in os.listdir(path / f"part_date={day}") if f.endswith(".parquet")]
+
+    assert 5 <= len(files("2025-03-01")) <= 10
+    assert all(len(files(f"2025-03-{2 + i:02d}")) == 1 for i in range(5))
