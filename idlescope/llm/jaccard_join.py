@@ -32,6 +32,9 @@ WORDS, PERCENT = 5, 80
 #: A list this long counts as frequent. The bound on their number raises it where there are more.
 FREQUENT, MOST_FREQUENT = 32, 1 << 20
 
+#: So many text keys (8 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 1 << 20
+
 _TASK_COUNTS = 1 << 22
 
 
@@ -112,7 +115,6 @@ def _entries(size: int, percent: int, frequent: np.ndarray, light: int):
                     continue
                 place = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
                 often = frequent[place] == own if len(frequent) else np.zeros(n, bool)
-                rare = n - int(often.sum())
                 found, ranks = [], []
                 if n <= light:
                     found = [ta.sequence(np.array(x)) for k in subset_sizes(n, percent) for x in combinations(own, k)]
@@ -122,11 +124,11 @@ def _entries(size: int, percent: int, frequent: np.ndarray, light: int):
                     found, ranks = [*found, *head.tolist()], [*ranks, *range(1, len(head) + 1)]
                 signatures.append(np.array(found, np.uint64))
                 keys.append(np.full(len(found), key))
-                shapes.append(np.stack([np.full(len(found), n), ranks, np.full(len(found), rare)]))
+                shapes.append(np.stack([np.full(len(found), n), ranks]))
             if signatures:
-                n, rank, rare = np.concatenate(shapes, 1).astype(np.int32)
-                columns = [np.concatenate(signatures).view(np.int64), np.concatenate(keys), n, rank, rare]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["signature", "key", "n", "rank", "rare"])
+                n, rank = np.concatenate(shapes, 1).astype(np.int32)
+                columns = [np.concatenate(signatures).view(np.int64), np.concatenate(keys), n, rank]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["signature", "key", "n", "rank"])
 
     return signed
 
@@ -138,34 +140,39 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * (rest + 1) >= percent * (n + m))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of keys whose sets are similar, by their whole intersection."""
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(key, own.tobytes()) for key, own in _sets(batch, size)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["key", "elements"])
+def _links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of text keys whose sets are similar, by their whole intersection."""
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        for x, y in zip(*(_set_column(texts, size) for texts in (left, right))):
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = texts.join(needed, "key", "left_semi").mapInArrow(packed, "key long, elements binary")
-    left = pairs.join(sets.select(F.col("key").alias("a"), F.col("elements").alias("x")), "a")
-    return left.join(sets.select(F.col("key").alias("b"), F.col("elements").alias("y")), "b").filter(similar("x", "y")).select("a", "b")
+    if needed.count() <= BROADCAST_KEYS:
+        needed = F.broadcast(needed)  # keeps all other texts out of the shuffle
+    texts = distinct_texts(documents.withColumn("key", text_key(F.col("text"))).join(needed, "key", "left_semi"), "text")
+    left = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("x")), "a")
+    both = left.join(texts.select(F.col("key").alias("b"), F.col("text").alias("y")), "b")
+    return both.filter(similar("x", "y")).select("a", "b")
+
+
+def _set_column(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    for part in ta.slices(texts):
+        words = ta.split(part, fold=ta.LOWER)
+        for low, high in zip(words.first, words.first[1:]):
+            yield shingle_set(words.hash[low:high], size)
 
 
 def similar_texts(documents: DataFrame, text: str = "text", size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """node and component (text keys) of every distinct text that is similar to another one."""
     checkpoint_root(documents.sparkSession)
-    texts = distinct_texts(documents, text)
-    counts = texts.mapInArrow(_list_lengths(size, percent), "element long, n long").groupBy("element").agg(F.sum("n").alias("n")).checkpoint()
+    documents = documents.select(F.col(text).alias("text"))
+    keyed = documents.select(text_key(F.col("text")).alias("key"), "text")
+    counts = keyed.mapInArrow(_list_lengths(size, percent), "element long, n long").groupBy("element").agg(F.sum("n").alias("n")).checkpoint()
     total = counts.filter("element IS NULL").agg(F.sum("n")).first()[0] or 0
     squares = counts.filter("element IS NOT NULL").agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0.0
     # Of all entries, at most MOST_FREQUENT elements can have this many each.
@@ -174,18 +181,20 @@ def similar_texts(documents: DataFrame, text: str = "text", size: int = WORDS, p
     frequent = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
     light = heaviest_light(squares / max(total, 1), percent)
 
-    entries = texts.mapInArrow(_entries(size, percent, frequent, light), "signature long, key long, n int, rank int, rare int")
-    shared = entries.groupBy("signature").count().filter("count > 1").select("signature")
-    entries = entries.join(shared, "signature").checkpoint()
+    # Both sides of the join read one exchange, so every text is signed and every entry moved once.
+    entries = keyed.mapInArrow(_entries(size, percent, frequent, light), "signature long, key long, n int, rank int").repartition("signature")
+    shared = entries.groupBy("signature").agg(F.min("key").alias("low"), F.max(F.struct("key", "n", "rank")).alias("high"))
+    entries = entries.join(shared.filter("low < high.key").select("signature"), "signature").distinct().checkpoint()
 
-    source = entries.groupBy("signature").agg(F.min(F.struct("rare", "key", "n", "rank")).alias("source"))
+    # The fewer elements come before the shared one, the fewer rare ones a set has.
+    source = entries.groupBy("signature").agg(F.min(F.struct("rank", "key", "n")).alias("source"))
     spokes = (
         entries.alias("own").join(source, "signature")
         .filter((F.col("own.key") != F.col("source.key")) & _can_link("own", "source", percent))
         .select(F.least("own.key", "source.key").alias("a"), F.greatest("own.key", "source.key").alias("b"))
         .distinct().checkpoint()
     )
-    links = _links(spokes, texts, size, percent).checkpoint()
+    links = _links(spokes, documents, size, percent).checkpoint()
     merged = connected_components(links)
 
     placed = entries.join(merged.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -197,7 +206,7 @@ def similar_texts(documents: DataFrame, text: str = "text", size: int = WORDS, p
         .select(F.col("own.key").alias("a"), F.col("other.key").alias("b"))
         .distinct().join(spokes, ["a", "b"], "left_anti").checkpoint()
     )
-    return connected_components(links.union(_links(rest, texts, size, percent)))
+    return connected_components(links.union(_links(rest, documents, size, percent)))
 
 
 def similarity_groups(documents: DataFrame, id: str = "doc_id", text: str = "text", size: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -213,21 +222,17 @@ def similarity_groups(documents: DataFrame, id: str = "doc_id", text: str = "tex
 
     @F.arrow_udf("long")
     def set_size(texts: pa.Array) -> pa.Array:
-        sizes = []
-        for part in ta.slices(texts):
-            words = ta.split(part, fold=ta.LOWER)
-            sizes += [len(shingle_set(words.hash[low:high], size)) for low, high in zip(words.first, words.first[1:])]
-        return pa.array(sizes, pa.int64())
+        return pa.array([len(x) for x in _set_column(texts, size)], pa.int64())
 
     groups = similar_texts(documents, text, size, percent).select(F.col("node").alias("_text_key"), F.col("component").alias("_group"))
-    keyed = documents.drop("n_shingles", "component_id").withColumns({"n_shingles": set_size(F.col(text)), "_text_key": text_key(F.col(text))})
+    keyed = documents.drop("n_shingles", "component_id").withColumn("_text_key", text_key(F.col(text)))
     least = (
-        keyed.filter("n_shingles > 0").groupBy("_text_key").agg(F.min(id).alias("_least"))
+        keyed.filter(F.col(text).rlike(r"[^\x20\x09-\x0D]")).groupBy("_text_key").agg(F.min(id).alias("_least"))
         .join(groups, "_text_key", "left").withColumn("_group", F.coalesce("_group", "_text_key"))
     )
     smallest = least.groupBy("_group").agg(F.min("_least").alias("component_id"))
     by_text = least.join(smallest, "_group").select("_text_key", "component_id")
     return (
-        keyed.join(by_text, "_text_key", "left")
+        keyed.withColumn("n_shingles", set_size(F.col(text))).join(by_text, "_text_key", "left")
         .withColumn("component_id", F.coalesce("component_id", id)).drop("_text_key")
     )
