@@ -29,8 +29,9 @@ from idlescope.plans.publish import checkpoint_root
 
 WORDS, PERCENT = 5, 80
 
-#: A list this long counts as frequent. The bound on their number raises it where there are more.
-FREQUENT, MOST_FREQUENT = 32, 1 << 20
+#: The most frequent elements, so many at most, are ordered by how frequent they are; all others come
+#: before them.
+MOST_FREQUENT = 1 << 21
 
 #: So many text keys (8 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_KEYS = 1 << 20
@@ -73,18 +74,18 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
         at += len(part)
 
 
-def _list_lengths(size: int, percent: int):
-    """How often elements stand at the head of a set; those met once in a task are left out.
+def _frequencies(size: int):
+    """In how many sets elements are; those met once in a task are left out.
 
-    The counts only choose an order of elements, which any choice leaves correct. A row without an
-    element holds the number of all entries.
+    The counts only choose an order of elements, and any order leaves the join correct. A row without
+    an element holds the number of all elements of all sets.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, waiting = [], 0
+        sets, waiting = [], 0
 
         def rows() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(heads), return_counts=True)
+            keys, n = np.unique(np.concatenate(sets), return_counts=True)
             keys, often = keys[n > 1].view(np.int64), n[n > 1]
             return pa.RecordBatch.from_arrays(
                 [pa.array([*keys.tolist(), None], pa.int64()), pa.array([*often.tolist(), waiting], pa.int64())], ["element", "n"]
@@ -92,18 +93,18 @@ def _list_lengths(size: int, percent: int):
 
         for batch in batches:
             for _, own in _sets(batch, size):
-                heads.append(own[: len(own) - least_partner(len(own), percent) + 1])
-                waiting += len(heads[-1])
+                sets.append(own)
+                waiting += len(own)
                 if waiting > _TASK_COUNTS:
                     yield rows()
-                    heads, waiting = [], 0
-        if heads:
+                    sets, waiting = [], 0
+        if sets:
             yield rows()
 
     return counted
 
 
-def _entries(size: int, percent: int, frequent: np.ndarray, light: int):
+def _entries(size: int, percent: int, frequent: np.ndarray, level: np.ndarray, light: int):
     """The signatures of every set: subsets of light ones, first elements of heavy ones."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +115,13 @@ def _entries(size: int, percent: int, frequent: np.ndarray, light: int):
                 if not n:
                     continue
                 place = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-                often = frequent[place] == own if len(frequent) else np.zeros(n, bool)
+                often = np.where(frequent[place] == own, level[place], 0) if len(frequent) else np.zeros(n, np.int8)
                 found, ranks = [], []
                 if n <= light:
                     found = [ta.sequence(np.array(x)) for k in subset_sizes(n, percent) for x in combinations(own, k)]
                     ranks = [1] * len(found)
                 if n > least_partner(light + 1, percent) - 1:
-                    head = np.concatenate([own[~often], own[often]])[: n - least_partner(n, percent) + 1]
+                    head = own[np.argsort(often, kind="stable")][: n - least_partner(n, percent) + 1]
                     found, ranks = [*found, *head.tolist()], [*ranks, *range(1, len(head) + 1)]
                 signatures.append(np.array(found, np.uint64))
                 keys.append(np.full(len(found), key))
@@ -172,17 +173,24 @@ def similar_texts(documents: DataFrame, text: str = "text", size: int = WORDS, p
     checkpoint_root(documents.sparkSession)
     documents = documents.select(F.col(text).alias("text"))
     keyed = documents.select(text_key(F.col("text")).alias("key"), "text")
-    counts = keyed.mapInArrow(_list_lengths(size, percent), "element long, n long").groupBy("element").agg(F.sum("n").alias("n")).checkpoint()
+    counts = keyed.mapInArrow(_frequencies(size), "element long, n long").groupBy("element").agg(F.sum("n").alias("n")).checkpoint()
     total = counts.filter("element IS NULL").agg(F.sum("n")).first()[0] or 0
     squares = counts.filter("element IS NOT NULL").agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0.0
-    # Of all entries, at most MOST_FREQUENT elements can have this many each.
-    often = max(FREQUENT, -(-total // MOST_FREQUENT))
-    frequent = counts.filter(F.col("element").isNotNull() & (F.col("n") >= often)).select("element").toPandas()["element"]
-    frequent = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
+    levels = counts.filter("element IS NOT NULL").withColumn("level", F.floor(F.log2("n")).cast("int"))
+    known, lowest = 0, 64
+    for level, n in levels.groupBy("level").count().orderBy(F.desc("level")).collect():
+        known += n
+        if known > MOST_FREQUENT:
+            break
+        lowest = level
+    frequent = levels.filter(F.col("level") >= lowest).select("element", F.col("level").cast("tinyint")).toArrow()
+    elements = frequent["element"].to_numpy().view(np.uint64)
+    order = np.argsort(elements)
+    elements, level = elements[order], frequent["level"].to_numpy()[order]
     light = heaviest_light(squares / max(total, 1), percent)
 
     # Both sides of the join read one exchange, so every text is signed and every entry moved once.
-    entries = keyed.mapInArrow(_entries(size, percent, frequent, light), "signature long, key long, n int, rank int").repartition("signature")
+    entries = keyed.mapInArrow(_entries(size, percent, elements, level, light), "signature long, key long, n int, rank int").repartition("signature")
     shared = entries.groupBy("signature").agg(F.min("key").alias("low"), F.max(F.struct("key", "n", "rank")).alias("high"))
     entries = entries.join(shared.filter("low < high.key").select("signature"), "signature").distinct().checkpoint()
 
