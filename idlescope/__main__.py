@@ -5,7 +5,8 @@
 
 or on a cluster: spark-submit --py-files idlescope.zip idlescope/__main__.py <job> <tables>.
 
-Without --output the first rows are shown; an existing --output path is never replaced.
+Without --output or --table the first rows are shown; an existing --output path is never
+replaced, a catalog table given with --table is. Options that a job has no use for are refused.
 Spark settings come from spark-submit or the environment.
 """
 
@@ -19,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from idlescope.plans import action_jobs, detection_jobs, history_jobs, models, report_jobs
+from idlescope.plans.publish import publish_to_catalog
 from idlescope.policy import Policy
 from idlescope.streaming import jobs as streaming
 
@@ -42,6 +44,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", type=dt.date.fromisoformat)
     parser.add_argument("--inactivity-days", type=int)
     parser.add_argument("--lookback-days", type=int)
+    parser.add_argument("--login-actions", nargs="+", metavar="ACTION", help="actions that count as a login")
+    parser.add_argument("--provisioning-actions", nargs="+", metavar="ACTION", help="actions that count as onboarding")
+    parser.add_argument("--safelist", nargs="+", metavar="EMAIL", help="never plan changes to these, besides the safelist table")
+    parser.add_argument("--dry-run", action=argparse.BooleanOptionalAction, help="mark planned changes as not to be applied")
+    parser.add_argument("--test-one", action=argparse.BooleanOptionalAction, help="plan a change to one trial account only")
+    parser.add_argument("--checked", action=argparse.BooleanOptionalAction, help="publish a roster only if the export is sound")
+    parser.add_argument("--table", help="replace this catalog table (schema.name) with the result")
     parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
@@ -53,18 +62,23 @@ def main(argv: list[str] | None = None) -> int:
         if "as_of" not in params:
             raise SystemExit(f"{args.job} takes no review date")
         kwargs["as_of"] = args.as_of
-    if args.inactivity_days is not None or args.lookback_days is not None:
+    settings = ("inactivity_days", "lookback_days", "login_actions", "provisioning_actions")
+    changes = {name: getattr(args, name) for name in settings if getattr(args, name) is not None}
+    if changes:
         if "policy" not in params:
             raise SystemExit(f"{args.job} takes no policy")
-        policy = Policy()
-        kwargs["policy"] = policy.replace(
-            inactivity_days=args.inactivity_days or policy.inactivity_days,
-            lookback_days=args.lookback_days or policy.lookback_days,
-        )
+        kwargs["policy"] = Policy().replace(**changes)
+    for name in ("safelist", "dry_run", "test_one", "checked"):
+        if getattr(args, name) is not None:
+            if name not in params:
+                raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")
+            kwargs[name] = getattr(args, name)
 
     spark = SparkSession.builder.appName(f"idlescope-{args.job}").getOrCreate()
     result = job(spark, args.tables_dir, **kwargs)
-    if args.output:
+    if args.table:
+        publish_to_catalog(result, args.table)
+    elif args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)

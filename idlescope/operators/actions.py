@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlescope.functions.columns import active_patch_payload, sorted_distinct
+from idlescope.plans.publish import checkpoint_root
 
 PLAN_COLUMNS = ("email", "user_id", "mode", "resource", "payload")
 
@@ -98,11 +99,12 @@ def with_positions(df: DataFrame, order: list[Column], ranges: int) -> DataFrame
     """Add `position`, the 1-based rank of each row in a total order, without moving all
     rows to one task.
 
-    Rows are range-partitioned on the order keys, numbered inside each range, and shifted
-    by the sizes of the ranges before them. Only the per-range sizes (one row per range,
+    Rows are range-partitioned on the order keys and saved, so that the ranges are drawn once.
+    They are numbered inside each range and shifted by the sizes of the ranges before them. Only the per-range sizes (one row per range,
     so bounded by `ranges`) are gathered and broadcast.
     """
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from idlescope.functions.columns import evidence_basis, is_human, utc_date
 from idlescope.operators import backfill, signals
-from idlescope.plans.publish import checkpoint_root
+from idlescope.operators.components import connected_components
 from idlescope.policy import DEFAULT_POLICY, Policy
 
 # -- dormancy forecast -------------------------------------------------------------------------
@@ -158,26 +158,26 @@ def score_logins(logins: DataFrame, dormant_days: int = 90) -> DataFrame:
     of an account is not new. The gap comes from one row per (account, day), so even the
     busiest account is at most one row per day in the window that finds the previous day.
     """
+    # The small tables below are joined to the logins by account and exact time, so the logins of a
+    # very busy account spread over all tasks.
     first_seen = logins.groupBy("email").agg(F.min("event_time").alias("account_first"))
     first_ip = logins.groupBy("email", "source_ip_address").agg(F.min("event_time").alias("ip_first"))
     first_ua = logins.groupBy("email", "user_agent").agg(F.min("event_time").alias("ua_first"))
     days = logins.groupBy("email", utc_date("event_time").alias("day")).agg(F.min("event_time").alias("day_first"))
     prev_day = F.lag("day").over(Window.partitionBy("email").orderBy("day"))
     days = days.withColumn("previous_day", prev_day)
+    later_ip = first_ip.join(first_seen, "email").where("ip_first > account_first")
+    later_ua = first_ua.join(first_seen, "email").where("ua_first > account_first")
     scored = (
-        logins.withColumn("day", utc_date("event_time"))
-        .join(first_seen, "email")
-        .join(first_ip, ["email", "source_ip_address"], "left")
-        .join(first_ua, ["email", "user_agent"], "left")
-        .join(days, ["email", "day"])
+        logins.join(later_ip.select("email", "source_ip_address", F.col("ip_first").alias("event_time"), F.lit(True).alias("_ip")),
+                    ["email", "source_ip_address", "event_time"], "left")
+        .join(later_ua.select("email", "user_agent", F.col("ua_first").alias("event_time"), F.lit(True).alias("_ua")),
+              ["email", "user_agent", "event_time"], "left")
+        .join(days.where("previous_day IS NOT NULL").select(
+            "email", F.col("day_first").alias("event_time"), F.datediff("day", "previous_day").alias("_gap")), ["email", "event_time"], "left")
     )
-    not_first = F.col("event_time") > F.col("account_first")
-    new_address = not_first & F.col("source_ip_address").isNotNull() & (F.col("event_time") == F.col("ip_first"))
-    new_client = not_first & F.col("user_agent").isNotNull() & (F.col("event_time") == F.col("ua_first"))
-    gap = F.when(
-        (F.col("event_time") == F.col("day_first")) & F.col("previous_day").isNotNull(),
-        F.datediff("day", "previous_day"),
-    ).otherwise(F.lit(0))
+    new_address, new_client = F.coalesce("_ip", F.lit(False)), F.coalesce("_ua", F.lit(False))
+    gap = F.coalesce("_gap", F.lit(0))
     dormant = F.least(gap / F.lit(dormant_days), F.lit(1.0))
     score = (F.lit(2.0) * dormant + new_address.cast("double") + new_client.cast("double")) / F.lit(4.0)
     return scored.select(
@@ -206,7 +206,7 @@ def identity_edges(directory: DataFrame, hr: DataFrame, audit: DataFrame,
 
     A record is a directory account, an HR record or an audit identity; a key is a
     normalized address (trimmed, lower-cased) or a directory id. Two records sharing a key
-    belong to one person: case and spacing differences meet at the normalized address,
+    belong to one person; blank addresses link nobody. Case and spacing differences meet at the normalized address,
     rehires share their work email, and a renamed account meets its old address through
     the provisioning events that name both the account id and the address."""
     dir_records = directory.select(
@@ -245,42 +245,15 @@ def identity_edges(directory: DataFrame, hr: DataFrame, audit: DataFrame,
     )
     records = dir_records.unionByName(hr_records).unionByName(audit_records)
     edges = dir_edges.unionByName(dir_addr).unionByName(hr_addr).unionByName(audit_addr).unionByName(renames)
+    edges = edges.where(F.col("key") != "addr:")
     return records, edges
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Label every node of an undirected graph (edges record - key) with the smallest node
-    of its component, by repeated min-label propagation over joins.
-
-    Each round is one join and one aggregation; the labels are checkpointed every round to
-    the shared checkpoint folder so the lineage stays one round long and a lost executor
-    recomputes at most one round. Stops when no label changes."""
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col("record").alias("a"), F.col("key").alias("b")).unionByName(
-        edges.select(F.col("key").alias("a"), F.col("record").alias("b"))
-    ).distinct().checkpoint()
-    labels = pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node").checkpoint()
-    for _ in range(max_rounds):
-        proposed = (
-            pairs.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
-            .groupBy("a")
-            .agg(F.min("nl").alias("nl"))
-        )
-        updated = labels.join(proposed.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved")
-        ).checkpoint()
-        changed = updated.where("moved").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
-
-
-def resolve_identities(records: DataFrame, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def resolve_identities(records: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per record with a person_id shared by all records of the same person."""
-    labels = connected_components(edges, max_rounds)
+    labels = connected_components(edges, "record", "key")
     node = F.concat(F.col("source"), F.lit(":"), F.col("record_key"))
-    person = labels.select(F.col("node").alias("_node"), F.col("label").alias("person_key"))
+    person = labels.select(F.col("node").alias("_node"), F.col("component").alias("person_key"))
     return (
         records.withColumn("_node", node)
         .join(person, "_node", "left")

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idlescope.functions.columns import evidence_basis
+from idlescope.functions.columns import evidence_basis, literal_rows
 from idlescope.operators import actions, roster as ros
+from idlescope.plans import detection_jobs
 from idlescope.plans.publish import publish
 from idlescope.plans.review import Review
 from idlescope.policy import DEFAULT_POLICY, Policy
@@ -21,14 +23,17 @@ from idlescope.policy import DEFAULT_POLICY, Policy
 log = logging.getLogger(__name__)
 
 
-def _targets(r: Review) -> DataFrame:
-    return actions.deactivation_targets(r.candidates(), r.table("safelist_entries"))
+def _targets(r: Review, safelist: Sequence[str] = (), candidates: DataFrame | None = None) -> DataFrame:
+    entries = r.table("safelist_entries").select("email")
+    if safelist:
+        entries = entries.union(literal_rows(r.spark, "email", list(safelist), "string"))
+    return actions.deactivation_targets(r.candidates() if candidates is None else candidates, entries)
 
 
 def deactivation_targets(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Candidates whose email matches no lower-cased safelist entry."""
-    return _targets(Review.open(spark, tables_dir, as_of, policy))
+                         policy: Policy = DEFAULT_POLICY, safelist: Sequence[str] = ()) -> DataFrame:
+    """Candidates whose email matches no lower-cased safelist entry, nor any of `safelist`."""
+    return _targets(Review.open(spark, tables_dir, as_of, policy), safelist)
 
 
 def canary_target(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
@@ -136,22 +141,15 @@ def roster_count_check(spark: SparkSession, tables_dir: str, expected_total: int
 
 def publish_checked_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the roster only when the export has no null names and no repeated ids."""
-    r = Review(spark, tables_dir)
-    checks = ros.directory_export_validation(r.directory())
-    blocking = checks.where(
-        F.col("check_name").isin(list(ros.BLOCKING_DIRECTORY_CHECKS)) & (F.col("failing_rows") > 0)
-    ).collect()
-    if blocking:
-        found = ", ".join(f"{row['check_name']}={row['failing_rows']}" for row in blocking)
-        raise ValueError(f"directory export rejected: {found}")
-    return publish(r.roster(), "roster", r.namespace)
+    return detection_jobs.roster_refresh(spark, tables_dir, checked=True)
 
 
 # -- the whole review ----------------------------------------------------------------------------
 
 
 def dormancy_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-                 policy: Policy = DEFAULT_POLICY, dry_run: bool = True, test_one: bool = True) -> DataFrame:
+                 policy: Policy = DEFAULT_POLICY, dry_run: bool = True, test_one: bool = True,
+                 safelist: Sequence[str] = ()) -> DataFrame:
     """Run a full review end to end and return one row of headline counts.
 
     Validates the policy before reading, publishes the roster, the candidates and the plan
@@ -161,7 +159,7 @@ def dormancy_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = N
     r = Review.open(spark, tables_dir, as_of, policy)
     roster = publish(r.roster(), "roster", r.namespace)
     candidates = publish(r.candidates(), "inactive_candidates", r.namespace)
-    targets = publish(actions.deactivation_targets(candidates, r.table("safelist_entries")), "deactivation_targets", r.namespace)
+    targets = publish(_targets(r, safelist, candidates), "deactivation_targets", r.namespace)
     plan = publish(actions.deactivation_plan(targets, dry_run=dry_run, test_one=test_one), "deactivation_plan_run", r.namespace)
 
     def count(df: DataFrame) -> Column:

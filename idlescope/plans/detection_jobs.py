@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlescope.operators import detection, signals
+from idlescope.operators import detection, roster, signals
 from idlescope.plans.publish import publish
 from idlescope.plans.review import Review
 from idlescope.policy import DEFAULT_POLICY, Policy
@@ -20,15 +20,27 @@ from idlescope.policy import DEFAULT_POLICY, Policy
 log = logging.getLogger(__name__)
 
 
-def roster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def roster_refresh(spark: SparkSession, tables_dir: str, checked: bool = False) -> DataFrame:
     """Build the roster of enabled accounts from the directory export and replace the
-    published roster table; logs the roster size."""
+    published roster table; logs the roster size.
+
+    Accounts without a name are left out. With `checked`, an export that has any, or repeated
+    ids, is refused and the published roster stays."""
     review = Review(spark, tables_dir)
+    if checked:
+        refuse_defective_export(review.directory())
     stored = publish(review.roster(), "roster", review.namespace)
     log.info("roster rows: %d", stored.count())
     return stored
 
 
+def refuse_defective_export(directory: DataFrame) -> None:
+    checks = roster.directory_export_validation(directory)
+    blocking = checks.where(F.col("check_name").isin(list(roster.BLOCKING_DIRECTORY_CHECKS)) & (F.col("failing_rows") > 0)).collect()
+    if blocking:
+        raise ValueError("directory export rejected: " + ", ".join(f"{row['check_name']}={row['failing_rows']}" for row in blocking))
+
+
 def audit_floor(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Start of the audited service's history: the baseline of accounts with no other signal."""
     review = Review(spark, tables_dir, policy=policy)
@@ -65,9 +77,9 @@ def inactivity_detection(
     the flagged rows, logs the candidate count and returns the stored candidates.
     """
     review = Review.open(spark, tables_dir, as_of, policy)
-    roster = publish(review.roster(), "roster", review.namespace)
+    stored = publish(review.roster(), "roster", review.namespace)
     candidates = publish(
-        detection.inactive_candidates(roster, review.events(), review.as_of, policy),
+        detection.inactive_candidates(stored, review.events(), review.as_of, policy),
         "inactive_candidates",
         review.namespace,
     )

@@ -1,20 +1,23 @@
 """Publishing result tables.
 
-A published table is a Parquet dataset under the output root, replaced as a whole on each
-run (publishing twice leaves only the second result) and read back, so later steps and
-reports reuse the stored rows instead of recomputing the plan.
+A published table is a folder under the output root with one subfolder for each version.
+Publishing writes a new version, which counts from the moment Spark marks it as complete, and
+returns exactly that version. A failed, interrupted or overlapping run therefore never damages
+what others read. Older versions stay until the table's owner removes them.
 
-The output root is the session setting `idlescope.output.dir`, else the folder
+The output root is the session setting `spark.idlescope.output.dir`, else the folder
 `idlescope` under Spark's warehouse directory; both are shared storage on a cluster.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "idlescope.output.dir"
+OUTPUT_DIR_CONF = "spark.idlescope.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -29,11 +32,23 @@ def table_location(spark: SparkSession, name: str, namespace: str = "dormancy")
 
 
 def publish(df: DataFrame, name: str, namespace: str = "dormancy") -> DataFrame:
-    """Replace the table `namespace.name` with the rows of df and return the stored table."""
-    spark = df.sparkSession
-    path = table_location(spark, name, namespace)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Replace the table `namespace.name` with the rows of df and return the stored rows."""
+    return write_version(df, table_location(df.sparkSession, name, namespace))
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Add a version to the table at `path` and return it; df may read an earlier one."""
+    version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def current_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete version of the table at `path`; None if there is none yet."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    versions = sorted(mark.getPath().getParent().toString() for mark in found)
+    return spark.read.parquet(versions[-1]) if versions else None
 
 
 def publish_to_catalog(df: DataFrame, table: str) -> DataFrame:
@@ -48,8 +63,8 @@ def publish_to_catalog(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def read_published(spark: SparkSession, name: str, namespace: str = "dormancy") -> DataFrame:
-    return spark.read.parquet(table_location(spark, name, namespace))
+def read_published(spark: SparkSession, name: str, namespace: str = "dormancy") -> DataFrame | None:
+    return current_version(spark, table_location(spark, name, namespace))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -5,9 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-# Successful interactive and token sign-in actions that count as activity.
-# oidcTokenAuthorization is left out on purpose: it fires on every API call
-# and is shared with service principals, so it would hide real dormancy.
+# Names of the audit actions by which a person signs in.
 DEFAULT_LOGIN_ACTIONS = (
     "login",
     "tokenLogin",

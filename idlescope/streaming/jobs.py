@@ -2,9 +2,9 @@
 
 Each job reads the log as a stream with a declared schema and keeps its progress in a
 checkpoint beside its output tables, so a stopped job resumes where it left off.
-Every micro-batch is written with foreachBatch as an idempotent merge keyed by event_id:
-if a batch is replayed after a failure, its rows are already stored and nothing is added
-twice. Windowed results are recomputed from the de-duplicated events of the dates a batch
+Every micro-batch only adds files: new events by event_id, or the accounts and windows that
+the batch changed, under the batch's number. A batch replayed after a stop adds what is
+missing and nothing twice, and no earlier batch is ever rewritten. Windowed results are recomputed from the de-duplicated events of the dates a batch
 touches, so a late row however late lands in its window and copies count once, without
 keeping every event id in streaming state.
 
@@ -25,7 +25,7 @@ from idlescope.functions.columns import empty_frame, is_human, utc_date
 from idlescope.operators import signals
 from idlescope.plans.publish import table_location
 from idlescope.plans.review import Review
-from idlescope.plans.tables import PART_COLUMN, merge_events, read_if_exists, read_partitions, replace_in_place
+from idlescope.plans.tables import PART_COLUMN, merge_events, read_batches, read_events, read_partitions, write_batch
 from idlescope.policy import DEFAULT_POLICY, Policy
 from idlescope.sources import tables
 from idlescope.sources.audit import flat_events
@@ -67,10 +67,9 @@ def _run(stream_writer, available_now: bool, processing_time: str) -> StreamingQ
     return stream_writer.trigger(processingTime=processing_time).start()
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The result table, or no rows with its schema when nothing has arrived yet."""
+def _stored(spark: SparkSession, found: DataFrame | None, schema: str) -> DataFrame:
+    """A stored table, or no rows with its schema when nothing has arrived yet."""
     empty = empty_frame(spark, schema)
-    found = read_if_exists(spark, path)
     return empty if found is None else found.select(*empty.columns)
 
 
@@ -102,36 +101,31 @@ def audit_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     stops and restarts; returns the table (one row per event_id, all log columns)."""
     start_audit_ingest(spark, tables_dir)
     r = Review(spark, tables_dir)
-    return _stored(spark, table_location(spark, "audit_events_stream", r.namespace), tables.AUDIT_EVENTS_SCHEMA)
+    return _stored(spark, read_events(spark, table_location(spark, "audit_events_stream", r.namespace)), tables.AUDIT_EVENTS_SCHEMA)
 
 
 # -- per-account state -------------------------------------------------------------------------
 
 
 def _state_job(spark: SparkSession, tables_dir: str, name: str, keep, agg, value: str,
-               available_now: bool, processing_time: str, max_files_per_trigger: int | None) -> StreamingQuery:
-    """A per-email aggregate (max or min of event_time) kept in streaming state and
-    upserted into a table: changed emails are merged with the stored value, so a
-    replayed batch leaves the table as it was."""
+               available_now: bool, processing_time: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A per-email aggregate (max or min of event_time) kept in streaming state. Each batch
+    stores the emails it changed; reading takes the maximum or minimum over all batches."""
     r = Review(spark, tables_dir)
     target = table_location(spark, name, r.namespace)
-    combine = F.max if agg is F.max else F.min
     updates = keep(flat_events(audit_stream(spark, tables_dir, max_files_per_trigger))).groupBy("email").agg(
         agg("event_time").alias(value)
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        stored = read_if_exists(batch.sparkSession, target)
-        both = batch if stored is None else stored.unionByName(batch)
-        merged = both.groupBy("email").agg(combine(value).alias(value))
-        replace_in_place(merged, target)
-
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, target, batch_id))
         .option("checkpointLocation", _checkpoint(spark, r.namespace, name))
     )
-    return _run(writer, available_now, processing_time)
+    _run(writer, available_now, processing_time)
+    changes = read_batches(spark, target)
+    found = None if changes is None else changes.groupBy("email").agg(agg(value).alias(value))
+    return _stored(spark, found, f"email STRING, {value} TIMESTAMP")
 
 
 def streaming_last_login_state(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
@@ -139,10 +133,8 @@ def streaming_last_login_state(spark: SparkSession, tables_dir: str, policy: Pol
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Each human actor's latest successful login (no lookback bound), maintained from
     the stream; a late row only ever moves it forward."""
-    _state_job(spark, tables_dir, "last_login_state", lambda ev: signals.counted_logins(ev, policy, None),
-               F.max, "last_login_ts", available_now, processing_time, max_files_per_trigger)
-    r = Review(spark, tables_dir)
-    return _stored(spark, table_location(spark, "last_login_state", r.namespace), "email STRING, last_login_ts TIMESTAMP")
+    return _state_job(spark, tables_dir, "last_login_state", lambda ev: signals.counted_logins(ev, policy, None),
+                      F.max, "last_login_ts", available_now, processing_time, max_files_per_trigger)
 
 
 def streaming_onboarding_state(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
@@ -150,20 +142,18 @@ def streaming_onboarding_state(spark: SparkSession, tables_dir: str, policy: Pol
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Each human account's earliest account-level provisioning time, maintained from the
     stream; a late-arriving older add replaces a newer one."""
-    _state_job(spark, tables_dir, "onboarding_state", lambda ev: signals.provisioning_events(ev, policy),
-               F.min, "onboarded_ts", available_now, processing_time, max_files_per_trigger)
-    r = Review(spark, tables_dir)
-    return _stored(spark, table_location(spark, "onboarding_state", r.namespace), "email STRING, onboarded_ts TIMESTAMP")
+    return _state_job(spark, tables_dir, "onboarding_state", lambda ev: signals.provisioning_events(ev, policy),
+                      F.min, "onboarded_ts", available_now, processing_time, max_files_per_trigger)
 
 
 # -- windowed counts ------------------------------------------------------------------------------
 
 
 def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events, aggregate,
-                  available_now: bool, processing_time: str, max_files_per_trigger: int | None) -> StreamingQuery:
-    """Merge the batch's selected events into a de-duplicated event table, then recompute
-    the windows of every date the batch touched from that table and replace those dates'
-    rows of the result table (one row per window and group, small next to the log)."""
+                  schema: str, available_now: bool, processing_time: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Add the batch's selected events to a de-duplicated event table, then recompute the
+    windows of every date the batch touched from that table and store them under the batch's
+    number. Reading takes each date's windows from the last batch that touched it."""
     r = Review(spark, tables_dir)
     events_path = table_location(spark, f"{name}_events", r.namespace)
     result_path = table_location(spark, name, r.namespace)
@@ -179,18 +169,18 @@ def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events
         finally:
             selected.unpersist()
         recent = read_partitions(batch.sparkSession, events_path, dates)
-        fresh = aggregate(recent).withColumn(PART_COLUMN, utc_date("window_start"))
-        previous = read_if_exists(batch.sparkSession, result_path)
-        if previous is not None:
-            fresh = previous.where(~F.col(PART_COLUMN).isin(dates)).unionByName(fresh)
-        replace_in_place(fresh, result_path)
+        write_batch(aggregate(recent).withColumn(PART_COLUMN, utc_date("window_start")), result_path, batch_id)
 
     writer = (
         audit_stream(spark, tables_dir, max_files_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", _checkpoint(spark, r.namespace, name))
     )
-    return _run(writer, available_now, processing_time)
+    _run(writer, available_now, processing_time)
+    windows = read_batches(spark, result_path)
+    if windows is not None:
+        windows = windows.join(windows.groupBy(PART_COLUMN).agg(F.max("batch").alias("batch")), [PART_COLUMN, "batch"])
+    return _stored(spark, windows, schema)
 
 
 def _hour(ts: str) -> F.Column:
@@ -210,11 +200,9 @@ def streaming_hourly_action_counts(spark: SparkSession, tables_dir: str, policy:
             F.count_distinct("event_id").alias("events")
         )
 
-    _windowed_job(spark, tables_dir, "hourly_action_counts", select_events, aggregate,
-                  available_now, processing_time, max_files_per_trigger)
-    r = Review(spark, tables_dir)
-    return _stored(spark, table_location(spark, "hourly_action_counts", r.namespace),
-                   "window_start TIMESTAMP, action_name STRING, events BIGINT")
+    return _windowed_job(spark, tables_dir, "hourly_action_counts", select_events, aggregate,
+                         "window_start TIMESTAMP, action_name STRING, events BIGINT",
+                         available_now, processing_time, max_files_per_trigger)
 
 
 def streaming_failed_login_alerts(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
@@ -240,8 +228,6 @@ def streaming_failed_login_alerts(spark: SparkSession, tables_dir: str, policy:
             .where(F.col("failures") >= F.lit(min_failures))
         )
 
-    _windowed_job(spark, tables_dir, "failed_login_alerts", select_events, aggregate,
-                  available_now, processing_time, max_files_per_trigger)
-    r = Review(spark, tables_dir)
-    return _stored(spark, table_location(spark, "failed_login_alerts", r.namespace),
-                   "email STRING, window_start TIMESTAMP, failures BIGINT")
+    return _windowed_job(spark, tables_dir, "failed_login_alerts", select_events, aggregate,
+                         "email STRING, window_start TIMESTAMP, failures BIGINT",
+                         available_now, processing_time, max_files_per_trigger)

@@ -99,11 +99,11 @@ def test_history_jobs_rerun_unchanged(spark, landed):
 
 
 def test_candidate_runs_one_by_one_equal_all_at_once(spark, sf001, tmp_path):
-    original = spark.conf.get("idlescope.output.dir")
-    spark.conf.set("idlescope.output.dir", str(tmp_path / "together"))
+    original = spark.conf.get("spark.idlescope.output.dir")
+    spark.conf.set("spark.idlescope.output.dir", str(tmp_path / "together"))
     try:
         together = sorted(tuple(r) for r in history_jobs.candidate_history_upsert(spark, sf001).collect())
-        spark.conf.set("idlescope.output.dir", str(tmp_path / "one-by-one"))
+        spark.conf.set("spark.idlescope.output.dir", str(tmp_path / "one-by-one"))
         single = sorted(
             tuple(r) for r in history_jobs.candidate_history_upsert(spark, sf001, one_run_at_a_time=True).collect()
         )
@@ -111,7 +111,7 @@ def test_candidate_runs_one_by_one_equal_all_at_once(spark, sf001, tmp_path):
             tuple(r) for r in history_jobs.candidate_history_upsert(spark, sf001, one_run_at_a_time=True).collect()
         )
     finally:
-        spark.conf.set("idlescope.output.dir", original)
+        spark.conf.set("spark.idlescope.output.dir", original)
     assert single == together == again
 
 
@@ -147,3 +147,59 @@ def test_merge_files_follow_row_counts(spark, tmp_path, monkeypatch):
 
     assert 5 <= len(files("2025-03-01")) <= 10
     assert all(len(files(f"2025-03-{2 + i:02d}")) == 1 for i in range(5))
+
+
+def test_overlapping_and_failed_publishers_leave_readable_tables(spark):
+    from idlescope.plans.publish import publish, read_published
+
+    def rows(df):
+        return sorted(r[0] for r in df.collect())
+
+    first = publish(spark.range(3), "overlap", "tests")
+    second = publish(spark.range(5), "overlap", "tests")
+    assert rows(first) == [0, 1, 2] and rows(second) == [0, 1, 2, 3, 4]
+    with pytest.raises(Exception, match="broken row"):
+        publish(spark.range(9).select(F.raise_error(F.lit("broken row")).cast("long").alias("id")), "overlap", "tests")
+    assert rows(read_published(spark, "overlap", "tests")) == [0, 1, 2, 3, 4]
+
+
+def test_late_rows_leave_stored_files_untouched(spark, tmp_path):
+    def events(*ids):
+        return spark.createDataFrame([(i, "2025-03-01 10:00:00") for i in ids], "event_id STRING, event_time STRING").withColumn(
+            "event_time", F.to_timestamp("event_time"))
+
+    def files():
+        return {str(p): p.stat().st_mtime_ns for p in (tmp_path / "events").rglob("*.parquet")}
+
+    merge_events(events("a", "b"), str(tmp_path / "events"))
+    before = files()
+    merge_events(events("b", "c"), str(tmp_path / "events"))
+    after = files()
+    assert before.items() < after.items()
+    stored = merge_events(events("b", "c"), str(tmp_path / "events"))
+    assert files() == after
+    assert sorted(r["event_id"] for r in stored.collect()) == ["a", "b", "c"]
+
+
+def test_interrupted_state_batch_is_completed_by_its_replay(spark, tmp_path):
+    from idlescope.plans.tables import read_batches, write_batch
+
+    path = str(tmp_path / "state")
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "email STRING, t INT"), path, 0)
+    broken = spark.createDataFrame([("a", 2)], "email STRING, t INT").withColumn("t", F.raise_error(F.lit("stopped")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        write_batch(broken, path, 1)
+    write_batch(spark.createDataFrame([("a", 2)], "email STRING, t INT"), path, 1)
+    got = read_batches(spark, path).groupBy("email").agg(F.max("t")).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 2), ("b", 1)]
+
+
+def test_rerun_month_replaces_its_flags(spark):
+    import datetime as dt
+
+    jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    runs = spark.createDataFrame([(jan, "a@x", "1"), (feb, "a@x", "1"), (feb, "b@x", "2")], "as_of DATE, email STRING, user_id STRING")
+    history = history_jobs.upsert_candidate_runs(None, runs, [jan, feb])
+    again = history_jobs.upsert_candidate_runs(history, runs.where("user_id = '2'"), [feb])
+    view = {r["user_id"]: (r["times_flagged"], r["currently_flagged"]) for r in history_jobs.candidate_history_view(again).collect()}
+    assert view == {"1": (1, False), "2": (1, True)}

@@ -172,3 +172,11 @@ def test_forecast_beats_a_constant_rate_on_a_held_out_month(spark, sf001, review
     probs = model_jobs.dormancy_forecast(spark, sf001).collect()
     assert probs and all(0.0 <= r["probability"] <= 1.0 for r in probs)
     assert all(r["probability"] == 0.0 for r in probs if r["days_inactive"] + horizon < 90)
+
+
+def test_long_chains_are_one_component(spark):
+    from idlescope.operators.components import connected_components
+
+    links = spark.range(130).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(900, 901), (905, 905), (None, 3)], "a LONG, b LONG"))
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {**{i: 0 for i in range(131)}, 900: 900, 901: 900}

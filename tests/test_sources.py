@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from idlescope.__main__ import find_job, main
 from idlescope.plans.publish import publish_to_catalog
 from idlescope.sources import archive
@@ -90,3 +93,39 @@ def test_landed_page_files_and_json_export(spark, tmp_path):
     export.write_text('{"id": "1", "userName": "A@x.com", "active": true}\n{"id": "2", "userName": "b@x.com", "active": null}\n')
     users = directory_export(spark, str(export), "json")
     assert [tuple(r) for r in roster.active_roster(users).collect()] == [("a@x.com", "1")]
+
+
+def test_odd_delivered_lines_are_set_aside(spark):
+    # Made-up lines: an overlong number, text after the object, two objects, a time without a date.
+    def line(timestamp, after=""):
+        return f'{{"eventId": "e", "serviceName": "accounts", "actionName": "login", "timestamp": {timestamp}}}{after}'
+
+    lines = [line("12345678901234567890123"), line("1735725600000", " tail"), line("1735725600000", line("1")), line('"12:30"'),
+             line("1735725600000"), line('"2025-01-01T10:00:00"'), line('"2025-01-01T12:00:00+02:00"')]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(list(enumerate(lines)), "line_no INT, line STRING").selectExpr("'f' AS file_path", "line_no", "line")
+        parsed = archive.parse_delivered_lines(df).selectExpr("line_no", "valid", "unix_seconds(event_time) AS t").orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r["valid"] for r in parsed] == [False] * 4 + [True] * 3
+    assert {r["t"] for r in parsed[4:]} == {1735725600}
+
+
+def test_command_line_options(spark, sf0001, tmp_path):
+    def run(*options):
+        out = str(tmp_path / f"out{len(list(tmp_path.iterdir()))}")
+        main([options[0], sf0001, *options[1:], "--output", out])
+        return spark.read.parquet(out)
+
+    every = run("deactivation_targets", "--inactivity-days", "0", "--lookback-days", "1")
+    email = every.first()["email"]
+    assert run("deactivation_targets", "--inactivity-days", "0", "--lookback-days", "1", "--safelist", email.upper()).where(F.col("email") == email).count() == 0
+    assert run("last_login", "--login-actions", "noSuchAction").count() == 0
+    assert run("first_provisioning", "--provisioning-actions", "noSuchAction").count() == 0
+    assert run("dormancy_run", "--no-test-one", "--no-dry-run").first()["planned_changes"] > 1
+    main(["audit_floor", sf0001, "--table", "idlescope_cli.floor"])
+    assert spark.table("idlescope_cli.floor").count() == 1
+    with pytest.raises(SystemExit, match="takes no --dry-run"):
+        main(["audit_floor", sf0001, "--dry-run"])
