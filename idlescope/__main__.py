@@ -19,12 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from idlescope.plans import action_jobs, detection_jobs, history_jobs, models, report_jobs
+from idlescope.plans import action_jobs, detection_jobs, history_jobs, models, owner_jobs, report_jobs
 from idlescope.plans.publish import publish_to_catalog
 from idlescope.policy import Policy
 from idlescope.streaming import jobs as streaming
 
-JOB_MODULES = (detection_jobs, report_jobs, action_jobs, history_jobs, models, streaming)
+JOB_MODULES = (detection_jobs, report_jobs, action_jobs, history_jobs, owner_jobs, models, streaming)
 
 
 def find_job(name: str):

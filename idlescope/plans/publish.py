@@ -31,15 +31,15 @@ def table_location(spark: SparkSession, name: str, namespace: str = "dormancy")
     return os.path.join(output_root(spark), namespace, name)
 
 
-def publish(df: DataFrame, name: str, namespace: str = "dormancy") -> DataFrame:
+def publish(df: DataFrame, name: str, namespace: str = "dormancy", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table `namespace.name` with the rows of df and return the stored rows."""
-    return write_version(df, table_location(df.sparkSession, name, namespace))
+    return write_version(df, table_location(df.sparkSession, name, namespace), partition_by)
 
 
-def write_version(df: DataFrame, path: str) -> DataFrame:
+def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Add a version to the table at `path` and return it; df may read an earlier one."""
     version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(version)
+    df.write.partitionBy(*partition_by).parquet(version)
     return df.sparkSession.read.parquet(version)
 
 

@@ -38,8 +38,15 @@ HR_STARTS_SCHEMA = (
     "employee_id BIGINT, work_email STRING, hire_ts TIMESTAMP, end_date DATE, "
     "employment_type STRING, department STRING"
 )
+GROUP_OWNERS_SCHEMA = "assignment_id BIGINT, group_name STRING, owner_email STRING, assigned_at TIMESTAMP"
+SERVICE_PRINCIPALS_SCHEMA = (
+    "sp_id BIGINT, application_id STRING, display_name STRING, active BOOLEAN, owner_team STRING, "
+    "created_at TIMESTAMP, exported_at TIMESTAMP"
+)
 
 SCHEMAS = {
+    "group_owners": GROUP_OWNERS_SCHEMA,
+    "service_principals": SERVICE_PRINCIPALS_SCHEMA,
     "audit_events": AUDIT_EVENTS_SCHEMA,
     "audit_deliveries": AUDIT_DELIVERIES_SCHEMA,
     "directory_users": DIRECTORY_USERS_SCHEMA,

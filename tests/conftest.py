@@ -23,6 +23,8 @@ TABLE_NAMES = (
     "directory_recheck",
     "safelist_entries",
     "hr_starts",
+    "group_owners",
+    "service_principals",
 )
 
 
