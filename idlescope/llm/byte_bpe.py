@@ -87,9 +87,9 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoding(ranks)
+        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
         for packed in batches:
-            yield pd.Series([encoder.decode_bytes(np.frombuffer(x, "<u4").tolist()) for x in packed], dtype=object)
+            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in packed], dtype=object)
 
     return decoded(F.coalesce(ids, F.lit(b"")))
 
