@@ -12,7 +12,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column
@@ -73,11 +73,11 @@ def encode_text(encoder: tiktoken.Encoding, text: str) -> list[int]:
 def encode(text: Column, ranks: bytes) -> Column:
     """Packed token ids of each text; a null or empty text gives an empty value."""
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoding(ranks)
         for texts in batches:
-            yield pd.Series([np.array(encode_text(encoder, x or ""), "<u4").tobytes() for x in texts], dtype=object)
+            yield pa.array((np.array(encode_text(encoder, x.as_py()), "<u4").tobytes() for x in texts), pa.binary(), size=len(texts))
 
     return encoded(F.coalesce(text, F.lit("")))
 
@@ -85,11 +85,12 @@ def encode(text: Column, ranks: bytes) -> Column:
 def decode(ids: Column, ranks: bytes) -> Column:
     """The raw bytes that packed token ids stand for; they need not be valid UTF-8."""
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
         for packed in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in packed], dtype=object)
+            texts = (b"".join(map(tokens.__getitem__, np.frombuffer(x.as_buffer(), "<u4").tolist())) for x in packed)
+            yield pa.array(texts, pa.binary(), size=len(packed))
 
     return decoded(F.coalesce(ids, F.lit(b"")))
 
