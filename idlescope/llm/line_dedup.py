@@ -81,13 +81,17 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_chunks(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated chunks cut out of their texts, and n_removed_lines after them.
 
-    Of equal chunks, the one in the document with the smallest id (then the first in it) stays. Equal
-    texts count as one and lose the same chunks: whole copies are left to near-duplicate removal. A
-    null text stays null; texts of less than two lines never change. A column named n_removed_lines
-    is replaced.
+    Of equal chunks, the one in the document with the smallest id (then the first in it) stays. A text
+    of several lines that is equal to one with a smaller id is itself a repeated chunk and becomes
+    empty; such copies are told by 128 bits of hashes, all other chunks by their bytes. Repeated rows
+    of one id count as one. A null text stays null; texts of less than two lines never change. A
+    column named n_removed_lines is replaced.
     """
     own = F.coalesce(F.col(text), F.lit(""))
-    firsts = documents.groupBy(text_key(F.col(text)).alias("key")).agg(F.min(id).alias("first"))
+    seal = F.xxhash64(F.lit(1), own)
+    row = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), seal.alias("seal"))
+    held = documents.groupBy(text_key(F.col(text)).alias("key")).agg(F.min(row).alias("row"), F.count(F.lit(1)).alias("n"))
+    firsts = held.select("key", F.col("row.id").alias("first"))
     texts = distinct_texts(documents.filter(F.instr(own, "\n") > 0), text)
     hashed = texts.mapInArrow(_hashed, "hash long, key long, place long")
     twice = hashed.groupBy("hash").count().filter("count > 1").select("hash")
@@ -99,10 +103,14 @@ def remove_repeated_chunks(documents: DataFrame, id: str = "doc_id", text: str =
     goes = chunks.join(stays, "chunk").filter((F.col("key") != F.col("stays.key")) | (F.col("place") != F.col("stays.place")))
     cut = texts.join(goes.groupBy("key").agg(F.collect_list("place").alias("places")), "key")
     cut = cut.mapInArrow(_without, "key long, text string, removed long")
-    changed = cut.select(F.col("key").alias("_text_key"), F.col("text").alias("_cut"), F.col("removed").alias("n_removed_lines"))
+    copied = held.filter("n > 1").select("key", F.col("row.id").alias("_first"), F.col("row.seal").alias("_seal"))
+    changes = cut.select("key", F.col("text").alias("_cut"), "removed").join(copied, "key", "full")
+    is_copy = (F.col("_seal") == seal) & ~F.col(id).eqNullSafe(F.col("_first")) & own.rlike(r"[^\n]\n+[^\n]")
+    lines = F.regexp_count(own, F.lit(r"[^\n]+")).cast("long")
     return (
         documents.drop("n_removed_lines").withColumn("_text_key", text_key(F.col(text)))
-        .join(changed, "_text_key", "left")
-        .withColumns({text: F.coalesce("_cut", text), "n_removed_lines": F.coalesce("n_removed_lines", F.lit(0))})
-        .drop("_text_key", "_cut")
+        .join(changes.withColumnsRenamed({"key": "_text_key", "removed": "n_removed_lines"}), "_text_key", "left")
+        .withColumn("n_removed_lines", F.when(is_copy, lines).otherwise(F.coalesce("n_removed_lines", F.lit(0))))
+        .withColumn(text, F.when(is_copy, F.lit("")).otherwise(F.coalesce("_cut", text)))
+        .drop("_text_key", "_cut", "_first", "_seal")
     )

@@ -98,6 +98,14 @@ def test_repeated_chunks_stay_once(spark):
     assert line_dedup.remove_repeated_chunks(df.limit(0)).count() == 0
 
 
+def test_later_copies_of_several_lines_become_empty(spark):
+    whole = "a first line\n\na second line\na third"
+    rows = [(3, whole), (1, whole), (1, whole), (None, whole), (4, "one line\n"), (5, "one line\n"), (6, None), (7, None)]
+    df = spark.createDataFrame(rows, "doc_id LONG, text STRING").repartition(3)
+    got = sorted(map(tuple, line_dedup.remove_repeated_chunks(df).collect()), key=str)
+    assert got == sorted([(1, whole, 0), (1, whole, 0), (3, "", 3), (None, "", 3), (4, "one line\n", 0), (5, "one line\n", 0), (6, None, 0), (7, None, 0)], key=str)
+
+
 def test_leaked_items_are_found_in_long_and_short_documents(spark, monkeypatch):
     rng = random.Random(1)
     word = lambda: rng.choice("the of and to in a".split()) if rng.random() < 0.4 else f"t{rng.randrange(3000)}"
