@@ -27,7 +27,7 @@ def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts out chunks of lines that an earlier document holds; texts with no word left go."""
+    """Cuts out passages of lines that an earlier document holds; texts with no word left go."""
     cut = line_dedup.remove_repeated_chunks(documents).filter(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 

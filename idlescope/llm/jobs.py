@@ -45,7 +45,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 
 def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents without chunks of lines that an earlier document holds too."""
+    """The documents without passages of lines that an earlier document holds too."""
     return line_dedup.remove_repeated_chunks(read(spark, tables_dir, "documents").select("doc_id", "text"))
 
 

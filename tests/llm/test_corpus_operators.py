@@ -91,13 +91,28 @@ def test_repeated_chunks_stay_once(spark):
     assert got[0]["text"] == rows[0][1] and got[0]["n_removed_lines"] == 0
     for i in (1, 2, 3, None):
         lines = got[i]["text"].split("\n")
-        assert 15 <= got[i]["n_removed_lines"] <= 30
+        assert got[i]["n_removed_lines"] == 30
         if i:
             assert lines[0] == f"own {i}" and lines[-1] == f"last {i}" and len(lines) == 33 - got[i]["n_removed_lines"]
     assert [got[i]["text"] for i in (9, 10, 11, 12)] == [None, "", "one line", "one line"]
     assert line_dedup.remove_repeated_chunks(df.limit(0)).count() == 0
 
 
+def test_short_passages_amid_other_lines_go_whole(spark):
+    own = lambda i, side: "\n".join(f"{side} {i} {k}" for k in range(4))
+    rows, expected = [], {}
+    for n in range(2, 7):
+        for i in range(100 * n, 100 * n + 20):
+            block = "\n".join(f"passage {i} {k}" for k in range(n))
+            first, later = f"{own(i, 'above')}\n{block}\n{own(i, 'below')}", f"{own(-i, 'above')}\n{block}\n\n{own(-i, 'below')}"
+            rows += [(i, first), (1000 + i, later)]
+            expected |= {i: (first, 0), 1000 + i: (f"{own(-i, 'above')}\n\n{own(-i, 'below')}", n)}
+    rows += [(1, "a\na\na"), (2, "b\nb\nb\nb\nc"), (3, "x\nb\n\nc\ny"), (4, "x\nc\nb\ny")]
+    expected |= {1: ("a\na\na", 0), 2: ("b\nb\nc", 2), 3: ("x\ny", 2), 4: ("x\nc\nb\ny", 0)}
+    df = spark.createDataFrame(rows, "doc_id LONG, text STRING").repartition(3)
+    assert {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in line_dedup.remove_repeated_chunks(df).collect()} == expected
+
+
 def test_later_copies_of_several_lines_become_empty(spark):
     whole = "a first line\n\na second line\na third"
     rows = [(3, whole), (1, whole), (1, whole), (None, whole), (4, "one line\n"), (5, "one line\n"), (6, None), (7, None)]
