@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from idlescope.llm import byte_bpe, decontamination, jaccard_join, jobs, language_id, line_dedup
 from idlescope.plans.publish import checkpoint_root
 
-#: Texts less like any learned language than this are no prose in it.
-LEAST_LANGUAGE_SCORE = 0.2
+#: Texts that score less than this share of what is usual for their language and length are no prose in it.
+LEAST_LANGUAGE_SHARE = 0.65
 
 
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps texts in a language of the corpus; those without letters or unlike all of them go."""
     profiles = language_id.learn(documents)
+    usual = language_id.usual_scores(documents, profiles)
     found = documents.withColumn("_found", language_id.identify(F.col("text"), profiles))
-    kept = found.filter((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
+    least = LEAST_LANGUAGE_SHARE * language_id.usual_score(F.col("text"), F.col("_found.lang"), usual)
+    kept = found.filter((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= least))
     return kept.drop("_found")
 
 

@@ -109,6 +109,35 @@ def nearest(text: str | None, profiles: Profiles) -> tuple[str, float]:
     return profiles.languages[best], 1 - float(moved[best]) / (len(top) * profiles.size)
 
 
+def _size(text: Column) -> Column:
+    """Texts up to twice as long as each other count as equally long."""
+    return F.floor(F.log2(F.length(text))).cast("int")
+
+
+def usual_scores(labelled: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang") -> dict[str, list[float]]:
+    """The median score of each language's own texts, by size: a text's length sways its score.
+
+    Only texts that are recognised as what their label says count. A size without any takes the
+    value of the nearest one that has some.
+    """
+    found = identify(F.col(text), profiles)
+    scored = labelled.select(F.col(lang).alias("lang"), _size(F.col(text)).alias("size"), found.alias("found"))
+    own = F.when(F.col("found.lang") == F.col("lang"), F.col("found.score"))
+    medians: dict[str, dict[int, float]] = {}
+    for row in scored.groupBy("lang", "size").agg(F.percentile_approx(own, 0.5, 1000).alias("median")).collect():
+        if row["median"] is not None:
+            medians.setdefault(row["lang"], {})[row["size"]] = row["median"]
+    return {x: [known[min(known, key=lambda k: (abs(k - size), k))] for size in range(32)] for x, known in medians.items()}
+
+
+def usual_score(text: Column, lang: Column, usual: dict[str, list[float]]) -> Column:
+    """What texts of this language and length usually score; 0 for a language without such texts."""
+    score = F.lit(0.0)
+    for name, by_size in usual.items():
+        score = F.when(lang == name, F.get(F.lit(by_size), _size(text))).otherwise(score)
+    return score
+
+
 def identify(text: Column, profiles: Profiles) -> Column:
     """struct(lang, score) of each whole text.
 
