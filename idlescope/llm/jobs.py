@@ -71,13 +71,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The test items, with the last sentence taken as the answer to what stands before it."""
-    text, last = F.col("text"), r"(?s)^(.*[.!?\n])\s*(\S.*)$"
-    return read(spark, tables_dir, "benchmark").select(
-        "item_id",
-        F.when(text.rlike(last), F.regexp_extract(text, last, 1)).otherwise(text).alias("question"),
-        F.regexp_extract(text, last, 2).alias("answer"),
-    )
+    """The test items. They have no answers of their own, so each counts as a whole."""
+    return read(spark, tables_dir, "benchmark").select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
