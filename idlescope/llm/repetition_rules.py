@@ -25,8 +25,8 @@ class Limits(NamedTuple):
 
     least_words: int = 10
     most_window_percent: int = 20  #: of words in 5-word windows that occur twice or more
-    least_repeat: int = 8  #: shorter repeated substrings are usual in any language
-    most_repeat_share: float = 0.2  #: of words in repeated substrings
+    least_repeat: int = 4  #: shorter repeats are usual in any language, those of WINDOW words count as windows already
+    most_repeat_share: float = 0.7  #: of words in repeated substrings; a line said twice covers up to 0.6 of a short good text
     most_repeat: int = 60  #: the longest repeated substring
 
 

@@ -116,6 +116,15 @@ def test_repetition_counts_against_plain_python(spark, odd):
     assert (nulls["n_words"], nulls["base_failed"], nulls["kept"]) == (0, True, False)
 
 
+def test_short_repeats_that_cover_a_text_are_rejected(spark):
+    # Made-up stutter: no window of five words occurs twice, but runs of four do everywhere.
+    texts = [" ".join(f"w{i}" for i in range(10) for _ in range(5)), " ".join([*(f"w{i}" for i in range(60)), *["w"] * 5])]
+    df = spark.createDataFrame(list(enumerate(texts)), "i INT, text STRING")
+    got = {r["i"]: r["m"] for r in df.select("i", repetition_rules.measure(F.col("text")).alias("m")).collect()}
+    assert [(got[i]["base_failed"], got[i]["kept"]) for i in (0, 1)] == [(False, False), (False, True)]
+    assert (got[0]["repeat_share"], got[0]["longest_repeat"]) == (1.0, 4)
+
+
 def test_layouts_become_the_same_turns(spark):
     # Made-up chat records in several layouts.
     records = [
