@@ -92,11 +92,9 @@ def measure_texts(texts: pa.Array, limits: Limits) -> list[tuple]:
         said = lines.hash[said][with_word[said]]
         twice = windows_twice(own)
         failed = n < limits.least_words or 100 * twice > limits.most_window_percent * n
-        share, longest = 0.0, 0
-        if not failed:
-            lengths = repeat_lengths(own)
-            longest = int(lengths.max())
-            share = covered(np.where(lengths >= limits.least_repeat, lengths, 0)) / n
+        lengths = repeat_lengths(own)
+        longest = int(lengths.max(initial=0))
+        share = covered(np.where(lengths >= limits.least_repeat, lengths, 0)) / max(n, 1)
         rows.append((
             n, int(chars[high] - chars[low]), int(symbols[words.rows[row + 1]] - symbols[words.rows[row]]),
             len(said) - len(np.unique(said)), twice, share, longest, failed,
@@ -109,8 +107,7 @@ def measure(text: Column, limits: Limits = Limits()) -> Column:
     """Counts and verdict of each whole text.
 
     A null text counts as one without words, and fails. base_failed: too few words or too many
-    words in repeated 5-word windows; the suffix array is built for the other texts only, so
-    repeat_share and longest_repeat are 0 for those that failed. kept: the text passes every limit.
+    words in repeated 5-word windows. kept: the text passes every limit.
     """
     names = [field.split()[0] for field in FIELDS.split(", ")]
 

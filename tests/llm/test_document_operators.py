@@ -111,6 +111,7 @@ def test_repetition_counts_against_plain_python(spark, odd):
         twice = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
         assert (got[i]["n_words"], got[i]["word_chars"], got[i]["n_repeat_words"]) == (len(words), sum(map(len, words)), len(twice))
     assert (got[0]["n_symbols"], got[0]["n_dup_lines"], got[0]["base_failed"], got[0]["kept"]) == (2, 1, True, False)
+    assert (got[0]["longest_repeat"], got[0]["repeat_share"]) == (11, 22 / 24)
     assert [got[i]["kept"] for i in (1, 2, 3)] == [True, False, True]
     nulls = odd.filter("text IS NULL").select(repetition_rules.measure(F.col("text")).alias("m")).first()["m"]
     assert (nulls["n_words"], nulls["base_failed"], nulls["kept"]) == (0, True, False)
