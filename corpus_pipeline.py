@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlescope.llm import byte_bpe, decontamination, jaccard_join, jobs, language_id, line_dedup
+from idlescope.llm.distinct_texts import text_key
 from idlescope.plans.publish import checkpoint_root
 
 #: Texts that score less than this share of what is usual for their language and length are no prose in it.
@@ -43,8 +44,9 @@ def one_of_similar(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold test items."""
-    leaked = decontamination.contaminated(documents, jobs.benchmark_items(spark, tables_dir)).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+    keyed = documents.withColumn("_text_key", text_key(F.col("text")))  # unlike an id, never null
+    leaked = decontamination.contaminated(keyed, jobs.benchmark_items(spark, tables_dir), id="_text_key").select("_text_key").distinct()
+    return keyed.join(leaked, "_text_key", "left_anti").select(documents.columns)
 
 
 def tokenized(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
