@@ -1,10 +1,9 @@
-"""Substring dedup by seed and extend: remove passages that also stand elsewhere in a corpus.
+"""Substring dedup by seeds and windows: remove passages that also stand elsewhere in a corpus.
 
 Seeds are winnowed anchors: of all runs of SEED words inside a window of `size` words, the one with
 the smallest hash. Equal windows have equal anchors at equal places, so every repeated window holds
-a repeated seed. Texts are joined on their seeds; from each shared seed the match is extended to
-both sides, over all windows that the seed anchors, and what agrees with another occurrence is
-merged into maximal repeats. No pairs of occurrences are formed, so a passage in a third of all
+a repeated seed. Seeds are counted over all texts; every window that a shared seed anchors is hashed,
+and windows with equal hashes are merged into maximal repeats. No pairs of occurrences are formed, so a passage in a third of all
 documents costs no more than its length times its copies.
 """
 
