@@ -9,6 +9,7 @@ missed. Hits are verified by how much of the item's question and answer stands i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,16 @@ class Index(NamedTuple):
     answer: list[np.ndarray]
 
 
+class Statistics(NamedTuple):
+    """Of all items, for an index that holds a part of them."""
+
+    n_items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray  #: sorted; those of the part at least
+    held_by: np.ndarray  #: how many items hold each term
+
+
 def _hashes(texts: list[str | None]) -> list[np.ndarray]:
     out = []
     for part in ta.slices(pa.array(texts, pa.string())):
@@ -63,8 +74,29 @@ def _postings(n_terms: int, term: np.ndarray, target: np.ndarray, weight: np.nda
     return Postings(np.searchsorted(term[new], np.arange(n_terms + 1)), target[new], weight[new])
 
 
-def build_index(questions: list[str | None], answers: list[str | None]) -> Index:
-    """BM25 weights of the items' words, as shares of the score that the whole item would reach."""
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        both = [np.concatenate(x) for x in zip(*(_hashes(batch.column(x).to_pylist()) for x in ("q", "a")))]
+        terms = pa.array([np.unique(x).view(np.int64) for x in both], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array([len(x) for x in both], pa.int64()), terms], ["part", "length", "terms"])
+
+
+def statistics(items: DataFrame, part: int) -> Statistics:
+    """Over all items (part, q, a); only the terms of one part reach the driver."""
+    counted = items.select("part", "q", "a").mapInArrow(_item_terms, "part long, length long, terms array<long>")
+    sizes = counted.agg(F.count(F.lit(1)), F.avg("length"), F.max("length")).first()
+    terms = counted.select("part", F.explode("terms").alias("term"))
+    held = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("part") == part).alias("own")).filter("own").toPandas()
+    own = held["term"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(own)
+    return Statistics(*sizes, own[order], held["n"].to_numpy(np.int64)[order])
+
+
+def build_index(questions: list[str | None], answers: list[str | None], whole: Statistics | None = None) -> Index:
+    """BM25 weights of the items' words, as shares of the score that the whole item would reach.
+
+    Without statistics of the whole benchmark, the given items are all there are.
+    """
     question, answer = _hashes(questions), _hashes(answers)
     both = [np.concatenate(x) for x in zip(question, answer)]
     lengths = np.array([len(x) for x in both], float)
@@ -73,14 +105,18 @@ def build_index(questions: list[str | None], answers: list[str | None]) -> Index
     words = np.concatenate([x for x, _ in counted] or [np.zeros(0, np.uint64)])
     often = np.concatenate([n for _, n in counted] or [np.zeros(0)])
     terms, term, held_by = np.unique(words, return_inverse=True, return_counts=True)
-    idf = np.log1p((len(both) - held_by + 0.5) / (held_by + 0.5))
-    share = often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[item] / max(lengths.mean() if len(both) else 1, 1)))
+    n_items, mean, longest = len(both), lengths.mean() if len(both) else 1, int(lengths.max(initial=1))
+    if whole:
+        n_items, mean, longest = whole.n_items, whole.mean_length, whole.longest
+        held_by = whole.held_by[np.searchsorted(whole.terms, terms)]
+    idf = np.log1p((n_items - held_by + 0.5) / (held_by + 0.5))
+    share = often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[item] / max(mean, 1)))
     weight = idf[term] * share
     weight /= np.bincount(item, weight, len(both))[item]
     most = np.zeros(len(terms))
     np.maximum.at(most, term, weight)
     return Index(terms, most, _postings(len(terms), term, item // BLOCK, weight), _postings(len(terms), term, item, weight),
-                 max(1, int(lengths.max(initial=1))), question, answer)
+                 max(1, longest), question, answer)
 
 
 def _sums(passage: np.ndarray, term: np.ndarray, postings: Postings, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,14 +192,15 @@ def contaminated(documents: DataFrame, items: DataFrame, id: str = "doc_id", tex
 
     score is the share of the item's own BM25 score that the best passage reaches. Items are taken
     ITEMS_AT_ONCE at a time, so the index sent to the tasks has a bounded size however many there
-    are. Items without words never match; an empty answer counts as found.
+    are; weights and passages follow from all of them. Items without words never match; an empty answer counts as found.
     """
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     parts = []
     chosen = items.select(F.col(item_id).alias("item_id"), F.col(question).alias("q"), F.col(answer).alias("a"))
+    chosen = chosen.withColumn("part", F.pmod(F.xxhash64("item_id", "q", "a"), F.lit(blocks)))
     for block in range(blocks):
-        own = chosen.filter(F.pmod(F.xxhash64("item_id", "q", "a"), F.lit(blocks)) == block).toPandas()
-        index = build_index(own["q"].tolist(), own["a"].tolist())
+        own = chosen.filter(F.col("part") == block).toPandas()
+        index = build_index(own["q"].tolist(), own["a"].tolist(), statistics(chosen, block) if blocks > 1 else None)
         ids = F.lit(own["item_id"].tolist()) if len(own) else F.array().cast(f"array<{chosen.schema['item_id'].dataType.simpleString()}>")
         hits = documents.select(F.col(id).alias(id), F.explode(leaks(F.col(text), index, threshold, least_overlap)).alias("hit"))
         parts.append(hits.select(id, F.get(ids, F.col("hit.item").cast("int")).alias("item_id"), "hit.score", "hit.question_overlap", "hit.answer_overlap"))

@@ -137,6 +137,18 @@ def test_leaked_items_are_found_in_long_and_short_documents(spark, monkeypatch):
     assert decontamination.contaminated(documents, benchmark.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_items_are_taken_at_once(spark, monkeypatch):
+    rng = random.Random(6)
+    words = lambda n: " ".join(f"t{int(rng.paretovariate(0.5)) % 500}" for _ in range(n))
+    items = [(i, words(rng.randrange(5, 40)), None) for i in range(40)]
+    documents = spark.createDataFrame([(i, " ".join(text.split()[: -1 - i % 4])) for i, text, _ in items], "doc_id LONG, text STRING")
+    benchmark = spark.createDataFrame(items, "item_id LONG, question STRING, answer STRING")
+    found = lambda: sorted((r["doc_id"], r["item_id"], round(r["score"], 9)) for r in decontamination.contaminated(documents, benchmark).collect())
+    at_once = found()
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 15)
+    assert len(at_once) > 20 and found() == at_once
+
+
 def test_url_rules_and_models(spark):
     rules = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"))
     urls = [None, "no scheme", "https://A.Example.NET/en/1?x#y", "http://example.net/de/", "http://net", "http://notexample.net/en/", "ftp://x.org?q=/en/"]
