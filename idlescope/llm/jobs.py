@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlescope.llm import byte_bpe, chat_format, decontamination, jaccard_join, language_id, license_scan
-from idlescope.llm import line_dedup, repetition_rules, substring_dedup, url_filter
+from idlescope.llm import byte_bpe, chat_format, collocations, decontamination, filter_audit, jaccard_join, language_id
+from idlescope.llm import license_scan, line_dedup, main_text, repetition_rules, substring_dedup, url_filter
 from idlescope.llm.url_filter import Rule
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -102,3 +102,20 @@ def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score", "permitted",
     )
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page, without what surrounds it."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def best_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of each language."""
+    return collocations.collocations(read(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of applying them."""
+    documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    return filter_audit.interactions(filter_audit.failures(documents, labels))
