@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from idlescope.llm.term_matrix import ascii_share_above, row_sums, term_matrix
+from idlescope.llm.term_matrix import row_sums, term_matrix
 
 #: A: too few words. B: too few different words. C: too many capitals. D: symbols. E: a text seen before.
 FILTERS = "ABCDE"
 LEAST_WORDS = 100
 LEAST_DISTINCT_PERCENT = 80
 MOST_CAPITALS_PERCENT = 10
-SYMBOLS = r"[#$%&*|]"
+SYMBOLS = "[#$%&*|]"
 
 
 def failures(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -34,14 +34,15 @@ def failures(documents: DataFrame, labels: DataFrame) -> DataFrame:
     own = F.coalesce(F.col("text"), F.lit(""))
     given = documents.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.md5(own.cast("binary")).alias("seal"),
-        ascii_share_above(own, "A-Z", MOST_CAPITALS_PERCENT).alias("c"), own.rlike(SYMBOLS).alias("d"), own.alias("text"),
+        (100 * F.length(F.regexp_replace(own, "[^A-Z]+", "")) > MOST_CAPITALS_PERCENT * F.length(own)).alias("shouts"),
+        own.rlike(SYMBOLS).alias("symbols"), own.alias("text"),
     )
     counted = row_sums(term_matrix(given)[0])
     tests = {
         "A": F.col("n_words") < LEAST_WORDS,
         "B": 100 * F.col("n_distinct") < LEAST_DISTINCT_PERCENT * F.col("n_words"),
-        "C": F.col("c"),
-        "D": F.col("d"),
+        "C": F.col("shouts"),
+        "D": F.col("symbols"),
     }
     fails = F.concat(*(F.when(test, name).otherwise("") for name, test in tests.items()))
     marks = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))

@@ -2,7 +2,8 @@
 
 Each shard holds some documents and the words in them: a list of word numbers, and for every document
 the places in that list of its words, with how often each occurs. Word numbers are the same in all
-shards. They come from one dictionary over all documents, built from the shards' own lists.
+shards. They come from one dictionary over all documents, built from the shards' own lists, and are in
+the order of the words. So a shard's words, sorted, and their numbers, sorted, are the same list.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlescope.llm import text_arrays as ta
 from idlescope.plans.publish import checkpoint_root
 
 #: Text in one shard; a longer text has one of its own.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,10 +37,16 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             empty = pc.index(words.dictionary, pa.scalar("", pa.large_string())).as_py()
             if empty >= 0:  # what stands before leading white space and after trailing
                 rows, codes = rows[codes != empty], codes[codes != empty]
-            width = max(1, len(words.dictionary))
-            pairs, counts = np.unique(rows.astype(np.int64) * width + codes, return_counts=True)
+            order = pc.sort_indices(words.dictionary)
+            rank = np.empty(len(order), np.int64)
+            rank[order.to_numpy()] = np.arange(len(order))
+            listed = words.dictionary.take(order)
+            if empty >= 0:
+                rank, listed = rank - 1, listed.slice(1)
+            width = max(1, len(listed))
+            pairs, counts = np.unique(rows.astype(np.int64) * width + rank[codes], return_counts=True)
             starts = np.searchsorted(pairs, np.arange(len(part) + 1) * width)
-            cells = (batch.column("row").slice(done, len(part)), starts.astype(np.int32), words.dictionary.cast(pa.string()),
+            cells = (batch.column("row").slice(done, len(part)), starts.astype(np.int32), listed.cast(pa.string()),
                      (pairs % width).astype(np.int32), counts.astype(np.int32))
             lists = [pa.ListArray.from_arrays([0, len(x)], pa.array(x) if isinstance(x, np.ndarray) else x) for x in cells]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["shard", "rows", "starts", "words", "places", "counts"])
@@ -64,13 +71,11 @@ def term_matrix(documents: DataFrame, text: str = "text") -> tuple[DataFrame, Da
     )
     shards.write.parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
-    listed = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    numbered = listed.select("word").distinct().select("word", F.monotonically_increasing_id().alias("term"))
+    listed = shards.select("shard", F.explode("words").alias("word"))
+    numbered = listed.select("word").distinct().sort("word").select("word", F.monotonically_increasing_id().alias("term"))
     numbered.write.parquet(f"{folder}/dictionary")
     dictionary = spark.read.parquet(f"{folder}/dictionary")
-    entry = F.struct("place", "term")
-    terms = listed.join(dictionary, "word").groupBy("shard").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
-    terms = terms.select(F.col("shard").alias("_shard"), F.col("entries.term").alias("terms"))
+    terms = listed.join(dictionary, "word").groupBy(F.col("shard").alias("_shard")).agg(F.sort_array(F.collect_list("term")).alias("terms"))
     matrix = shards.join(terms, F.col("shard") == F.col("_shard"), "left").drop("words", "_shard")
     return matrix, dictionary
 
@@ -90,8 +95,3 @@ def row_sums(matrix: DataFrame) -> DataFrame:
     row = matrix.schema["rows"].dataType.elementType.simpleString()
     given = matrix.select("rows", "starts", "counts", F.coalesce(F.size("terms"), F.lit(0)).alias("width"))
     return given.mapInArrow(_sums, f"row {row}, n_words long, n_distinct long").select("row.*", "n_words", "n_distinct")
-
-
-def ascii_share_above(text: Column, letters: str, percent: int) -> Column:
-    """Whether more than `percent` of a text's characters are among the given regular-expression range."""
-    return 100 * F.length(F.regexp_replace(text, f"[^{letters}]+", "")) > percent * F.length(text)
