@@ -19,12 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from idlescope.plans import action_jobs, detection_jobs, history_jobs, models, owner_jobs, report_jobs
+from idlescope.plans import action_jobs, decision_jobs, detection_jobs, history_jobs, models, owner_jobs, report_jobs
 from idlescope.plans.publish import publish_to_catalog
 from idlescope.policy import Policy
 from idlescope.streaming import jobs as streaming
 
-JOB_MODULES = (detection_jobs, report_jobs, action_jobs, history_jobs, owner_jobs, models, streaming)
+JOB_MODULES = (detection_jobs, report_jobs, action_jobs, history_jobs, owner_jobs, decision_jobs, models, streaming)
 
 
 def find_job(name: str):
@@ -37,6 +37,17 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
+def changed_policy(policy: Policy, changes: dict[str, str]) -> Policy:
+    """A policy with settings replaced by those given as text, in the type of the ones they replace."""
+    def read(name: str, text: str):
+        now = getattr(policy, name, None)
+        if now is None:
+            raise SystemExit(f"unknown policy setting: {name}")
+        return tuple(text.split(",")) if isinstance(now, tuple) else type(now)(text)
+
+    return policy.replace(**{name: read(name, text) for name, text in ((k.replace("-", "_"), v) for k, v in changes.items())})
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="idlescope", description="Run one dormancy review job.")
     parser.add_argument("job")
@@ -50,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--dry-run", action=argparse.BooleanOptionalAction, help="mark planned changes as not to be applied")
     parser.add_argument("--test-one", action=argparse.BooleanOptionalAction, help="plan a change to one trial account only")
     parser.add_argument("--checked", action=argparse.BooleanOptionalAction, help="publish a roster only if the export is sound")
+    parser.add_argument("--schema", help="catalog schema whose tables the job replaces")
+    parser.add_argument("--proposed", nargs="+", metavar="SETTING=VALUE", type=lambda text: text.split("=", 1),
+                        help="a second policy to compare with, as changes to the first; lists are separated by commas")
     parser.add_argument("--table", help="replace this catalog table (schema.name) with the result")
     parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20)
@@ -68,7 +82,11 @@ def main(argv: list[str] | None = None) -> int:
         if "policy" not in params:
             raise SystemExit(f"{args.job} takes no policy")
         kwargs["policy"] = Policy().replace(**changes)
-    for name in ("safelist", "dry_run", "test_one", "checked"):
+    if args.proposed:
+        if "proposed" not in params:
+            raise SystemExit(f"{args.job} compares no policies")
+        kwargs["proposed"] = changed_policy(kwargs.get("policy", Policy()), dict(args.proposed))
+    for name in ("safelist", "dry_run", "test_one", "checked", "schema"):
         if getattr(args, name) is not None:
             if name not in params:
                 raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")

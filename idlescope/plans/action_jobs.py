@@ -9,14 +9,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlescope.functions.columns import evidence_basis, literal_rows
-from idlescope.operators import actions, roster as ros
+from idlescope.operators import actions, detection, roster as ros
 from idlescope.plans import detection_jobs
-from idlescope.plans.publish import publish
+from idlescope.plans.publish import publish, replace_catalog_tables, store_for_catalog
 from idlescope.plans.review import Review
 from idlescope.policy import DEFAULT_POLICY, Policy
 
@@ -173,3 +174,28 @@ def dormancy_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = N
         n_targets.alias("targets"),
         count(plan).alias("planned_changes"),
     )
+
+
+def catalog_review(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY,
+                   dry_run: bool = True, test_one: bool = True, safelist: Sequence[str] = (),
+                   schema: str = "dormancy_review") -> DataFrame:
+    """Run a review with the operator's settings and replace the tables users, inactive_candidates
+    and deactivation_plan of a catalog schema; returns how many rows each holds now.
+
+    Unsound settings are refused before anything is written. All three tables are stored completely
+    before the first one changes, each builds on the stored rows of the one before, and readers see
+    either the earlier or the new rows of a table, also when runs fail or overlap. Earlier versions
+    stay in the schema's folder until the table's owner removes them."""
+    r = Review.open(spark, tables_dir, as_of, policy)
+    folders = {}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        folders[f"{schema}.{name}"] = folder = store_for_catalog(rows, f"{schema}.{name}")
+        return spark.read.parquet(folder)
+
+    users = store("users", r.roster())
+    candidates = store("inactive_candidates", detection.inactive_candidates(users, r.events(), r.as_of, policy))
+    store("deactivation_plan", actions.deactivation_plan(_targets(r, safelist, candidates), dry_run=dry_run, test_one=test_one))
+    replace_catalog_tables(spark, folders)
+    counts = [spark.table(table).agg(F.lit(table.rpartition(".")[2]).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for table in folders]
+    return reduce(DataFrame.unionByName, counts)

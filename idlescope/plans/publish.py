@@ -38,9 +38,14 @@ def publish(df: DataFrame, name: str, namespace: str = "dormancy", partition_by:
 
 def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Add a version to the table at `path` and return it; df may read an earlier one."""
+    return df.sparkSession.read.parquet(store_version(df, path, partition_by))
+
+
+def store_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Add a version to the table at `path`; returns its folder."""
     version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.partitionBy(*partition_by).parquet(version)
-    return df.sparkSession.read.parquet(version)
+    return version
 
 
 def current_version(spark: SparkSession, path: str) -> DataFrame | None:
@@ -54,13 +59,35 @@ def current_version(spark: SparkSession, path: str) -> DataFrame | None:
 def publish_to_catalog(df: DataFrame, table: str) -> DataFrame:
     """Replace a catalog table `schema.name` (creating the schema if needed) and return it.
 
-    For deployments with a metastore; the table's files live where the catalog puts them."""
+    A run that fails, stops or overlaps another leaves the table whole, with its earlier or its new
+    rows, and readers that have begun finish on the rows they began with."""
+    replace_catalog_tables(df.sparkSession, {table: store_for_catalog(df, table)})
+    return df.sparkSession.table(table)
+
+
+def store_for_catalog(df: DataFrame, table: str) -> str:
+    """Store all rows in a new folder, beside those of the table's earlier versions; returns the folder.
+
+    Refuses rows whose columns are not those of the table, as the table keeps its columns."""
     spark = df.sparkSession
     schema, _, name = table.rpartition(".")
-    if schema:
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", args={"schema": schema})
-    df.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    schema = schema or spark.catalog.currentDatabase()
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", args={"schema": schema})
+    if spark.catalog.tableExists(table):
+        given, own = ([(f.name, f.dataType) for f in x.schema.fields] for x in (df, spark.table(table)))
+        if given != own:
+            raise ValueError(f"{table} has other columns; drop it first")
+    return store_version(df, f"{spark.catalog.getDatabase(schema).locationUri}/{name}_versions")
+
+
+def replace_catalog_tables(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Turn each catalog table to a folder of stored rows, by one change in the catalog for each."""
+    for table, folder in folders.items():
+        place = folder.replace("\\", "\\\\").replace("'", "\\'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(folder).schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION '{place}'", args={"name": table})
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{place}'", args={"name": table})
+        spark.catalog.refreshTable(table)
 
 
 def read_published(spark: SparkSession, name: str, namespace: str = "dormancy") -> DataFrame | None:
