@@ -25,10 +25,10 @@ from idlescope.plans.publish import checkpoint_root
 SHARDS, SHARD_BITS, SUPPORT_BITS = 4, 2, 5
 MOST_SUPPORT = (1 << SUPPORT_BITS) - 1
 LONGEST = 4
-#: Bits of the filter that carries the phrases found to all tasks (32 MB). A fuller one lets more through, never less.
-FILTER_BITS = 1 << 28
-#: Words held at a time.
-HELD = 1 << 21
+#: Bits of the filter that carries the phrases found to all tasks (16 MB). A fuller one lets more through, never less.
+FILTER_BITS = 1 << 27
+#: Words held at a time, and bytes of text split into words at a time.
+HELD, SLICE_BYTES = 1 << 20, 1 << 19
 
 _BREAK = ta.byte_set((0x0A, 0x0D)) | np.isin(np.arange(256), list(b".,;:!?"))
 _SEPARATOR = _BREAK | ta.byte_set((0x20, 0x20), (0x09, 0x09))
@@ -46,7 +46,7 @@ class Slice(NamedTuple):
 
 def _slices(texts: pa.Array) -> Iterator[Slice]:
     done = 0
-    for part in ta.slices(texts):
+    for part in ta.slices(texts, SLICE_BYTES):
         words = ta.split(part, _SEPARATOR, ta.LOWER)
         row = np.repeat(np.arange(len(part)), np.diff(words.first))
         breaks = np.concatenate([[0], np.cumsum(_BREAK[words.data])])
@@ -78,6 +78,12 @@ def _known_pairs(part: Slice, language: np.ndarray, bits: np.ndarray) -> np.ndar
     return np.cumsum(known)
 
 
+def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Batches that Spark can take over without holding many rows at once."""
+    for start in range(0, rows.num_rows, 1 << 16):
+        yield rows.slice(start, 1 << 16)
+
+
 def _miner(sizes: tuple[int, ...], pairs):
     """Counts phrases of some sizes for each shard; with a filter of pairs, those made of found pairs only."""
     low = np.uint64((1 << (SHARD_BITS + SUPPORT_BITS)) - 1)
@@ -102,10 +108,10 @@ def _miner(sizes: tuple[int, ...], pairs):
                     held.append((_in_language(hashes, language[row]) & ~low) | mark[row])
                 words += len(part.hash)
                 if words > HELD:
-                    yield count(held)
+                    yield from _in_parts(count(held))
                     held, words = [], 0
         if held:
-            yield count(held)
+            yield from _in_parts(count(held))
 
     return mined
 
@@ -114,11 +120,12 @@ def _counter(filters):
     """Counts the phrases that the filters let through, as text; the phrase '' counts all words."""
 
     def flush(held: list[tuple], languages: np.ndarray, texts: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, number, start, end, language = (np.concatenate(x) for x in zip(*held))
-        _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        names = languages[language[first]]
+        hashes, *places = zip(*held)
+        _, first, n = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+        number, start, end, language = (np.concatenate(x)[first].tolist() for x in places)
+        names = languages[language]
         raw = [x.tobytes() for x in texts]
-        said = [b" ".join(raw[i][a:b].split()).decode() for i, a, b in zip(number[first].tolist(), start[first].tolist(), end[first].tolist())]
+        said = [b" ".join(raw[i][a:b].split()).decode() for i, a, b in zip(number, start, end)]
         return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(said, pa.string()), pa.array(n)], ["lang", "phrase", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,14 +141,15 @@ def _counter(filters):
                     hashes = _in_language(hashes, language[part.row[at]])
                     passed = _found(hashes, filters[size > 2].value)
                     at = at[passed]
-                    held.append((hashes[passed], np.full(len(at), len(texts)), part.start[at], part.end[at + size - 1], code[part.row[at]]))
+                    places = np.full(len(at), len(texts)), part.start[at], part.end[at + size - 1], code[part.row[at]]
+                    held.append((hashes[passed], *(x.astype(np.int32) for x in places)))
                 texts.append(part.data)
                 words += len(part.hash)
                 if words > HELD:
-                    yield flush(held, names, texts)
+                    yield from _in_parts(flush(held, names, texts))
                     held, texts, words = [], [], 0
             if held:
-                yield flush(held, names, texts)
+                yield from _in_parts(flush(held, names, texts))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([""] * len(names)), pa.array(totals)], ["lang", "phrase", "n"])
 
     return counted

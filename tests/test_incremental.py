@@ -143,7 +143,7 @@ def test_merge_files_follow_row_counts(spark, tmp_path, monkeypatch):
     assert stored.count() == 105
 
     def files(day):
-        return [f for f in os.listdir(path / f"part_date={day}") if f.endswith(".parquet")]
+        return list(path.glob(f"write=*/part_date={day}/*.parquet"))
 
     assert 5 <= len(files("2025-03-01")) <= 10
     assert all(len(files(f"2025-03-{2 + i:02d}")) == 1 for i in range(5))
@@ -203,3 +203,62 @@ def test_rerun_month_replaces_its_flags(spark):
     again = history_jobs.upsert_candidate_runs(history, runs.where("user_id = '2'"), [feb])
     view = {r["user_id"]: (r["times_flagged"], r["currently_flagged"]) for r in history_jobs.candidate_history_view(again).collect()}
     assert view == {"1": (1, False), "2": (1, True)}
+
+
+def _at(spark, *rows):
+    return spark.createDataFrame(list(rows), "event_id STRING, event_time STRING, event_date STRING, origin STRING").withColumn(
+        "event_time", F.to_timestamp("event_time")).withColumn("event_date", F.to_date("event_date"))
+
+
+def test_overlapping_merges_store_each_event_once(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    path = str(tmp_path / "events")
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("event_id"), F.timestamp_seconds(F.col("id") * 500).alias("event_time"))
+    more = spark.range(500, 1500).select(F.col("id").cast("string").alias("event_id"), F.timestamp_seconds(F.col("id") * 500).alias("event_time"))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda df: merge_events(df, path, read_back=False), [rows, more, rows, more]))
+    stored = merge_events(rows, path)
+    assert stored.count() == stored.select("event_id").distinct().count() == 1500
+
+
+def test_unfinished_merge_is_not_seen_and_is_completed(spark, tmp_path, monkeypatch):
+    from idlescope.plans import tables as table_ops
+
+    path = str(tmp_path / "events")
+    merge_events(_at(spark, ("a", "2025-01-01 10:00:00", "2025-01-01", "live")), path)
+    both = _at(spark, ("a", "2025-01-01 10:00:00", "2025-01-01", "live"), ("b", "2025-01-01 11:00:00", "2025-01-01", "live"))
+
+    def stopped(*args):
+        raise RuntimeError("stopped before the version was stored")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table_ops, "commit_list", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_events(both, path)
+    assert table_ops.read_events(spark, path).count() == 1
+    assert merge_events(both, path).count() == 2
+
+
+def test_compaction_joins_files_and_disturbs_no_reader(spark, tmp_path):
+    from idlescope.plans.tables import compact_events, current_list, files_by_date, read_events
+
+    path, prefer = str(tmp_path / "events"), F.when(F.col("origin") == "live", 0).otherwise(1)
+    for n in range(6):
+        merge_events(_at(spark, (f"old{n}", "2025-01-01 10:00:00", "2025-01-01", "archive"), ("x", "2025-01-01 10:00:00", "2025-01-01", "archive")), path, prefer)
+    merge_events(_at(spark, ("x", "2025-01-01 10:00:00", "2025-01-01", "live"), ("y", "2025-01-02 10:00:00", "2025-01-02", "live")), path, prefer)
+    began = read_events(spark, path, prefer)
+    rows = sorted(tuple(r) for r in began.collect())
+    before = {str(r["event_date"]): (r["events"], r["files"]) for r in files_by_date(spark, path, prefer).collect()}
+    assert before == {"2025-01-01": (7, 7), "2025-01-02": (1, 1)}
+    compact_events(spark, path, prefer)
+    assert {str(r["event_date"]): (r["events"], r["files"]) for r in files_by_date(spark, path, prefer).collect()} == {
+        "2025-01-01": (7, 1), "2025-01-02": (1, 1)}
+    assert sorted(tuple(r) for r in began.collect()) == sorted(tuple(r) for r in read_events(spark, path, prefer).collect()) == rows
+    number = current_list(spark, path).number
+    compact_events(spark, path, prefer, keep_seconds=0)  # nothing to join; what was replaced goes now
+    assert current_list(spark, path).number == number
+    assert len(list((tmp_path / "events").glob("write=*/part_date=2025-01-01/*.parquet"))) == 1
+    assert sorted(tuple(r) for r in read_events(spark, path, prefer).collect()) == rows
+    stored = merge_events(_at(spark, ("x", "2025-01-01 10:00:00", "2025-01-01", "archive")), path, prefer)
+    assert sorted(tuple(r) for r in stored.collect()) == rows
