@@ -60,8 +60,20 @@ def user_activity(
     policy.validate()
     logins = signals.last_login(events, as_of, policy)
     onboarded = signals.first_provisioning(events, policy, latest=latest_provisioning)
-    floor = signals.audit_floor(events, policy).scalar()
+    return activity_from_signals(roster, logins, onboarded, signals.audit_floor(events, policy), as_of, external_starts)
 
+
+def activity_from_signals(
+    roster: DataFrame,
+    logins: DataFrame,
+    onboarded: DataFrame,
+    audit_floor: DataFrame,
+    as_of: dt.date,
+    external_starts: DataFrame | None = None,
+) -> DataFrame:
+    """user_activity() from signals that are at hand: (email, last_login_ts), (email, onboarded_ts)
+    and the one-row audit floor."""
+    floor = audit_floor.scalar()
     extra = [c for c in roster.columns if c not in ("email", "user_id")]
     joined = roster.join(logins, "email", "left").join(onboarded, "email", "left")
     fallbacks = [F.col("last_login_ts"), F.col("onboarded_ts")]

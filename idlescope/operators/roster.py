@@ -22,11 +22,13 @@ def active_roster(directory: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_pages(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Landed pages with what their bodies are: an object, one with a list of users, and that list."""
     body = F.try_parse_json("body")
     resources = F.try_variant_get(body, "$.Resources", "variant")
     return pages.select(
         "page_id",
+        "start_index",
         "http_status",
         F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False)).alias("is_object"),
         F.coalesce(F.schema_of_variant(resources).startswith("ARRAY"), F.lit(False)).alias("has_list"),
@@ -44,7 +46,7 @@ def roster_from_scim_pages(pages: DataFrame) -> DataFrame:
     landed twice contributes twice; the roster is not de-duplicated.
     """
     users = (
-        _parsed_pages(pages)
+        parsed_pages(pages)
         .where(F.col("is_object") & F.col("has_list"))
         .select(F.explode("resources").alias("u"))
     )
@@ -64,7 +66,7 @@ def roster_from_scim_pages(pages: DataFrame) -> DataFrame:
 def page_problems(pages: DataFrame) -> DataFrame:
     """Landed pages that contribute no users: unreadable text, bodies without a user list,
     and empty lists (the normal last page is one of these)."""
-    parsed = _parsed_pages(pages)
+    parsed = parsed_pages(pages)
     problem = (
         F.when(~F.col("is_object"), F.lit("unreadable"))
         .when(~F.col("has_list"), F.lit("no_user_list"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlescope.functions.columns import evidence_basis, literal_rows
-from idlescope.operators import actions, detection, roster as ros
+from idlescope.operators import actions, coverage, detection, roster as ros, typos
 from idlescope.plans import detection_jobs
 from idlescope.plans.publish import publish, replace_catalog_tables, store_for_catalog
 from idlescope.plans.review import Review
@@ -140,6 +140,17 @@ def roster_count_check(spark: SparkSession, tables_dir: str, expected_total: int
     return ros.roster_count_check(ros.roster_from_scim_pages(r.table("scim_user_pages")), expected_total)
 
 
+def roster_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which positions of the paged directory listing are missing, and which landed more than once."""
+    return coverage.page_coverage(Review(spark, tables_dir).table("scim_user_pages"))
+
+
+def safelist_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enabled accounts that a misspelt safelist entry was probably meant to protect."""
+    r = Review(spark, tables_dir)
+    return typos.safelist_typos(r.roster(), r.table("safelist_entries"))
+
+
 def publish_checked_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the roster only when the export has no null names and no repeated ids."""
     return detection_jobs.roster_refresh(spark, tables_dir, checked=True)

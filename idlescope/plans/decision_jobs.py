@@ -115,3 +115,19 @@ def deactivation_review_dossier(spark: SparkSession, tables_dir: str, as_of: dt.
         "email", "user_id", "last_login_ts", "onboarded_ts", "effective_last_activity", "days_inactive",
         F.array_compact(F.array(floor_only, *doubts)).alias("concerns"),
     )
+
+
+def return_curve(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How likely people are to stay away longer, by length of absence (a Kaplan-Meier estimate).
+
+    An absence runs between two days with a counted login; those still open on the review date count
+    up to there. Lengths are days, so the last step handles one row for each day of the log at most."""
+    r = Review.open(spark, tables_dir, as_of, policy)
+    days = r.logins(with_lookback=False).where(F.col("event_date") <= F.lit(r.as_of)).select("email", "event_date").distinct()
+    absences = days.withColumn("back", F.lead("event_date").over(Window.partitionBy("email").orderBy("event_date")))
+    length = F.datediff(F.coalesce("back", F.lit(r.as_of)), "event_date").cast("int")
+    lengths = absences.groupBy(length.alias("idle_days")).agg(F.count(F.lit(1)).alias("n"), F.count("back").alias("returned"))
+    longest_first = Window.orderBy(F.desc("idle_days"))
+    curve = lengths.withColumn("at_risk", F.sum("n").over(longest_first)).where(F.col("returned") > 0)
+    stayed = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("idle_days"))
+    return curve.select("idle_days", "at_risk", "returned", stayed.alias("still_away"))

@@ -14,6 +14,8 @@ table; `start_*` variants keep running on a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 
 from pyspark import StorageLevel
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from idlescope.functions.columns import empty_frame, is_human, utc_date
-from idlescope.operators import signals
+from idlescope.operators import detection, signals
 from idlescope.plans.publish import table_location
 from idlescope.plans.review import Review
 from idlescope.plans.tables import PART_COLUMN, merge_events, read_batches, read_events, read_partitions, write_batch
@@ -146,6 +148,63 @@ def streaming_onboarding_state(spark: SparkSession, tables_dir: str, policy: Pol
                       F.min, "onboarded_ts", available_now, processing_time, max_files_per_trigger)
 
 
+# -- daily signals -----------------------------------------------------------------------------
+
+DAILY_SIGNALS = "email STRING, event_date DATE, last_login_ts TIMESTAMP, onboarded_ts TIMESTAMP"
+
+
+def _daily_signals(events: DataFrame, policy: Policy) -> DataFrame:
+    """Latest login and earliest provisioning of each account and day, and under a null email the
+    start of the day's history."""
+    none = F.lit(None).cast("timestamp")
+    logins = signals.counted_logins(events, policy, None).select("email", "event_date", F.col("event_time").alias("last_login_ts"), none.alias("onboarded_ts"))
+    added = signals.provisioning_events(events, policy).select("email", "event_date", none.alias("last_login_ts"), F.col("event_time").alias("onboarded_ts"))
+    start = events.where(signals.in_service(policy)).select(F.lit(None).cast("string").alias("email"), "event_date", none.alias("last_login_ts"), F.col("event_time").alias("onboarded_ts"))
+    return _merged_signals(logins.unionByName(added).unionByName(start))
+
+
+def _merged_signals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("email", "event_date").agg(F.max("last_login_ts").alias("last_login_ts"), F.min("onboarded_ts").alias("onboarded_ts"))
+
+
+def _signal_store(spark: SparkSession, tables_dir: str, policy: Policy, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take in the log files that have landed since the last call; returns all stored signals.
+
+    Each batch stores its own maximums and minimums. Those of all batches merge when read, so late
+    events correct their own day, and files taken in twice or in another order change nothing. Each
+    policy's action lists have a store of their own."""
+    r = Review(spark, tables_dir, policy=policy)
+    counted = repr((sorted(policy.login_actions), sorted(policy.provisioning_actions), policy.service, policy.account_workspace, policy.success_status))
+    name = f"daily_signals_{hashlib.sha1(counted.encode()).hexdigest()[:8]}"
+    target = table_location(spark, name, r.namespace)
+    writer = (
+        audit_stream(spark, tables_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, number: write_batch(_daily_signals(flat_events(batch), policy), target, number))
+        .option("checkpointLocation", _checkpoint(spark, r.namespace, name))
+    )
+    _run(writer, True, "")
+    return _stored(spark, read_batches(spark, target), DAILY_SIGNALS)
+
+
+def daily_signal_store(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each account's latest login and earliest provisioning of every day, kept up to date from the
+    log files that are new."""
+    return _merged_signals(_signal_store(spark, tables_dir, policy, max_files_per_trigger).where(F.col("email").isNotNull()))
+
+
+def inactive_from_signals(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The candidates of a review on any date, from the stored daily signals and new log files alone."""
+    r = Review.open(spark, tables_dir, as_of, policy)
+    store = _signal_store(spark, tables_dir, policy)
+    people = store.where(F.col("email").isNotNull())
+    logins = people.where(signals.in_lookback(policy, r.as_of)).groupBy("email").agg(F.max("last_login_ts").alias("last_login_ts"))
+    onboarded = people.groupBy("email").agg(F.min("onboarded_ts").alias("onboarded_ts"))
+    floor = store.where(F.col("email").isNull()).agg(F.min("onboarded_ts").alias("audit_start_ts"))
+    activity = detection.activity_from_signals(r.roster(), logins, onboarded, floor, r.as_of)
+    return activity.where(F.col("days_inactive") >= F.lit(policy.inactivity_days))
+
+
 # -- windowed counts ------------------------------------------------------------------------------
 
 
