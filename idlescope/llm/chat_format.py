@@ -50,12 +50,15 @@ LAYOUTS = (
     Layout(parts=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
 )
 
+#: Texts in records may have any length; by default Spark's reader gives up at 20 million characters.
+READING = {"maxStringLen": str(2**31 - 1)}
+
 #: Other names under which layouts hold the usual roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
 def _messages(fields: Column, name: str) -> Column:
-    return F.from_json(F.try_element_at(fields, F.lit(name)), "array<map<string,string>>")
+    return F.from_json(F.try_element_at(fields, F.lit(name)), "array<map<string,string>>", READING)
 
 
 def fingerprint(fields: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
@@ -81,7 +84,7 @@ def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Co
     Texts that are null or missing are empty. The fields of one turn are joined by a blank line,
     empty ones left out. Known other names of roles become the usual ones.
     """
-    fields = F.from_json(record, "map<string,string>")
+    fields = F.from_json(record, "map<string,string>", READING)
     own = fingerprint(fields, layouts)
     turns = F.lit(None).cast(TURNS)
     for layout in reversed(layouts):

@@ -149,3 +149,16 @@ def test_chat_template_reads_back_exactly(spark):
     got = {r["i"]: r for r in out.select("i", chat_format.read_turns(F.col("f")).alias("t"), chat_format.masked_text(F.col("f"), F.col("s")).alias("m")).collect()}
     assert [[tuple(t) for t in got[i]["t"]] for i in (0, 1)] == turns
     assert (got[0]["m"], got[1]["m"]) == ("".join(texts), "")
+
+
+def test_conversations_with_very_long_texts_read_back(spark):
+    from idlescope.llm.jobs import chat_digests
+
+    long = "long <|im_end|> " * 1_400_000  # 22 million characters
+    rows = spark.createDataFrame([(1, 1, "assistant", "ok"), (2, 0, "user", "hi")], "conv_id LONG, turn INT, role STRING, text STRING").unionByName(
+        spark.range(1).selectExpr("1L AS conv_id", "0 AS turn", "'user' AS role", "repeat('long <|im_end|> ', 1400000) AS text"))
+    got = {row["conv_id"]: row for row in chat_digests(rows).collect()}
+    import hashlib
+
+    assert got[1]["n_turns"] == 2 and got[1]["loss_chars"] == 2 and got[2]["n_turns"] == 1
+    assert got[1]["turns_sha256"] == hashlib.sha256(f"user\n{long}\nassistant\nok\n".encode()).hexdigest()
