@@ -18,6 +18,9 @@ from idlescope.plans.publish import checkpoint_root
 #: Texts that score less than this share of what is usual for their language and length are no prose in it.
 LEAST_LANGUAGE_SHARE = 0.65
 
+#: A text of which repeated lines leave less than this share is a near copy of earlier ones.
+LEAST_LEFT = 0.2
+
 
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps texts in a language of the corpus; those without letters or unlike all of them go."""
@@ -30,16 +33,19 @@ def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts out passages of lines that an earlier document holds; texts with no word left go."""
-    cut = line_dedup.remove_repeated_chunks(documents).filter(F.col("text").rlike(r"\S"))
+    """Cuts out passages of lines that an earlier document holds. Texts of which little is left go,
+    and so do those without a word, null ones included."""
+    cut = line_dedup.remove_repeated_chunks(documents.withColumn("_before", F.length("text")))
+    cut = cut.filter(F.col("text").rlike(r"\S") & (F.length("text") >= LEAST_LEFT * F.col("_before")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
 
 def one_of_similar(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    grouped = jaccard_join.similarity_groups(documents)
-    kept = grouped.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(documents.columns)
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Keeps one document of each group of near duplicates: the one with the smallest id, and of
+    those without an id or with the same one, that with the smallest hash of its text."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"))
+    grouped = jaccard_join.similarity_groups(documents.withColumn("_row", row), id="_row")
+    return grouped.filter(F.col("_row").eqNullSafe(F.col("component_id"))).dropDuplicates(["_row"]).select(documents.columns)
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,11 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table; results between them go to the shared checkpoint folder."""
+    """All stages over the documents table.
+
+    Results between them go to the shared checkpoint folder; each is removed once the next one is
+    complete, and the last stays."""
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     documents = jobs.read(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}.parquet"
         stage(spark, documents, tables_dir).write.parquet(path)
         documents = spark.read.parquet(path)
+        if number:
+            done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}.parquet")
+            done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
     return documents
