@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from idlescope.functions.columns import evidence_basis, literal_rows
 from idlescope.operators import actions, coverage, detection, roster as ros, typos
 from idlescope.plans import detection_jobs
-from idlescope.plans.publish import publish, replace_catalog_tables, store_for_catalog
+from idlescope.plans.publish import publish, replace_catalog_tables, store_for_catalog, table_location
 from idlescope.plans.review import Review
+from idlescope.plans.tables import merge_events
 from idlescope.policy import DEFAULT_POLICY, Policy
 
 log = logging.getLogger(__name__)
@@ -210,3 +211,45 @@ def catalog_review(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
     replace_catalog_tables(spark, folders)
     counts = [spark.table(table).agg(F.lit(table.rpartition(".")[2]).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for table in folders]
     return reduce(DataFrame.unionByName, counts)
+
+
+# -- around a deactivation round -------------------------------------------------------------------
+
+
+def dormancy_notices(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                     policy: Policy = DEFAULT_POLICY, notice_days: int = 14) -> DataFrame:
+    """Accounts that will be flagged within `notice_days` unless their owners log in, without
+    safelisted ones. Notices are stored; later runs add none for the same account and date."""
+    r = Review.open(spark, tables_dir, as_of, policy)
+    left = F.lit(policy.inactivity_days) - F.col("days_inactive")
+    soon = r.activity().where((left > 0) & (left <= notice_days))
+    soon = soon.join(actions.safelisted_emails(r.table("safelist_entries")), "email", "left_anti")
+    due = soon.select("email", "user_id", "last_login_ts", "days_inactive", F.date_add(F.lit(r.as_of), left).alias("flagged_on"))
+    notices = publish(due, "dormancy_notices_latest", r.namespace)
+    keyed = notices.withColumn("notice", F.concat_ws("|", "user_id", "flagged_on"))
+    keyed = keyed.withColumn("event_time", F.timestamp_seconds(F.unix_date("flagged_on") * 86_400))
+    merge_events(keyed, table_location(spark, "dormancy_notices", r.namespace), key="notice", read_back=False)
+    return notices
+
+
+def compliance_record(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Where every directory account stood in a review, and whether the later export agrees.
+
+    Each review date has a record of its own; a rerun replaces only that."""
+    r = Review.open(spark, tables_dir, as_of, policy)
+    safe = actions.safelisted_emails(r.table("safelist_entries")).withColumn("safe", F.lit(True))
+    flagged = F.col("days_inactive") >= policy.inactivity_days
+    standing = F.when(flagged & F.col("safe").isNull(), "target").when(flagged, "protected").otherwise("active")
+    reviewed = r.activity().join(safe, "email", "left").select(F.col("user_id").alias("id"), standing.alias("standing"), "days_inactive")
+    later = r.table("directory_recheck").select("id", F.col("active").alias("active_after"))
+    joined = r.directory().select("id", "userName").join(reviewed, "id", "left").join(later, "id", "left").na.fill("not_on_roster", ["standing"])
+    finding = (
+        F.when(F.col("active_after").isNull(), "unknown")
+        .when((F.col("standing") == "target") & F.col("active_after"), "overdue")
+        .when(F.col("standing").isin("active", "protected") & ~F.col("active_after"), "unplanned")
+        .when((F.col("standing") == "not_on_roster") & F.col("active_after"), "unreviewed")
+        .otherwise("ok")
+    )
+    record = joined.select(F.col("id").alias("user_id"), F.col("userName").alias("user_name"), "standing", "days_inactive", "active_after", finding.alias("finding"))
+    return publish(record, f"compliance_record/{r.as_of.isoformat()}", r.namespace)

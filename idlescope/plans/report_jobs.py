@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlescope.operators import activity as act
-from idlescope.operators import approx, detection, hr, quality, review as rev, roster as ros, signals
+from idlescope.operators import approx, detection, hr, quality, review as rev, roster as ros, shifts, signals
 from idlescope.plans.publish import publish
 from idlescope.plans.review import Review
 from idlescope.policy import DEFAULT_POLICY, Policy
@@ -262,3 +262,9 @@ def dormant_service_principals(spark: SparkSession, tables_dir: str, as_of: dt.d
     """Service principals idle for the threshold, which the person-only review never flags."""
     r = Review.open(spark, tables_dir, as_of, policy)
     return act.dormant_service_principals(r.events(), r.as_of, policy)
+
+
+def action_shifts(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """When an account-service action appears, vanishes or changes its share of events, as when
+    sign-ins move to an action that is not counted."""
+    return shifts.action_shifts(Review(spark, tables_dir, policy=policy).events().where(signals.in_service(policy)))

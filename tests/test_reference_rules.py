@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
+import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from idlescope.operators import coverage, typos
+from idlescope.operators import coverage, shifts, typos
 from idlescope.plans import action_jobs, decision_jobs, detection_jobs
+from idlescope.plans.publish import table_location
 from idlescope.plans.review import Review
+from idlescope.plans.tables import read_events
 from idlescope.streaming import jobs as streaming
 
 
@@ -104,3 +109,61 @@ def test_return_curve(spark, sf001):
         away *= 1 - closed[length] / risk
         expected.append((length, risk, closed[length], pytest.approx(away)))
     assert sorted(tuple(row) for row in decision_jobs.return_curve(spark, sf001).collect()) == expected
+
+
+def test_cuts_cost_least_of_all_divisions():
+    rng = np.random.default_rng(3)
+
+    def cost(own, total, cuts, penalty):
+        edges, value = [0, *cuts, len(own)], penalty * len(cuts)
+        for a, b in zip(edges, edges[1:]):
+            k, n = own[a:b].sum(), total[a:b].sum()
+            value -= 2 * sum(x * math.log(x / n) for x in (k, n - k) if x)
+        return value
+
+    for penalty in (1.0, 5.0, 30.0):
+        for _ in range(20):
+            total = rng.integers(1, 60, 9)
+            own = rng.binomial(total, np.repeat(rng.choice([0, 0.1, 0.5, 1], 3), 3))
+            every = (cuts for size in range(9) for cuts in itertools.combinations(range(1, 9), size))
+            least = min(cost(own, total, cuts, penalty) for cuts in every)
+            assert cost(own, total, shifts.best_cuts(own, total, penalty), penalty) == pytest.approx(least)
+
+
+def test_planted_shifts_are_found_on_their_day(spark):
+    first = dt.date(2025, 1, 1)
+    rows = [(f"{day}-{n}", "samlLogin" if n < 50 else "old" if n < 60 and day < 40 else "new" if n < 60 else "add", first + dt.timedelta(day))
+            for day in range(90) for n in range(100)]
+    events = spark.createDataFrame([*rows, *rows[:500]], "event_id STRING, action_name STRING, event_date DATE")
+    got = {tuple(row) for row in shifts.action_shifts(events).collect()}
+    assert got == {("old", dt.date(2025, 2, 10), 0.1, 0.0), ("new", dt.date(2025, 2, 10), 0.0, 0.1)}
+    assert shifts.action_shifts(events.limit(0)).count() == 0
+
+
+def test_notices_come_before_flags_and_are_stored_once(spark, sf001):
+    r = Review.open(spark, sf001)
+    due = {row["user_id"]: row for row in action_jobs.dormancy_notices(spark, sf001).collect()}
+    safe = {row["email"].lower() for row in r.table("safelist_entries").collect()}
+    expected = {row["user_id"] for row in r.activity().collect() if row["days_inactive"] is not None and 76 <= row["days_inactive"] < 90 and row["email"] not in safe}
+    assert due and set(due) == expected
+    assert all(r.as_of < row["flagged_on"] <= r.as_of + dt.timedelta(14) for row in due.values())
+    action_jobs.dormancy_notices(spark, sf001)
+    stored = read_events(spark, table_location(spark, "dormancy_notices", r.namespace))
+    assert stored.count() == len(due)
+
+
+def test_compliance_record_accounts_for_everyone(spark, sf001):
+    r = Review.open(spark, sf001)
+    targets = {row["user_id"] for row in action_jobs.deactivation_full_plan(spark, sf001).collect()}
+    protected = {row["user_id"] for row in action_jobs.safelisted_candidates(spark, sf001).collect()}
+    days = {row["user_id"]: row["days_inactive"] for row in r.activity().collect()}
+    after = {row["id"]: row["active"] for row in r.table("directory_recheck").collect()}
+    expected = set()
+    for row in r.directory().collect():
+        own = row["id"]
+        standing = "not_on_roster" if own not in days else "target" if own in targets else "protected" if own in protected else "active"
+        active = after.get(own)
+        finding = "unknown" if active is None else {("target", True): "overdue", ("active", False): "unplanned", ("protected", False): "unplanned",
+                                                    ("not_on_roster", True): "unreviewed"}.get((standing, active), "ok")
+        expected.add((own, row["userName"], standing, days.get(own), active, finding))
+    assert {tuple(row) for row in action_jobs.compliance_record(spark, sf001).collect()} == expected
