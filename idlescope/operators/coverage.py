@@ -22,7 +22,7 @@ def page_coverage(pages: DataFrame, ranges: int = 64) -> DataFrame:
     checkpoint_root(pages.sparkSession)
     readable = F.col("is_object") & F.col("has_list")
     users = F.when(readable, F.size("resources")).otherwise(0)
-    landed = parsed_pages(pages).select("start_index", readable.alias("readable"), users.cast("long").alias("n")).checkpoint()
+    landed = parsed_pages(pages, "start_index").select("start_index", readable.alias("readable"), users.cast("long").alias("n")).checkpoint()
     after = F.col("start_index") + F.col("n")
     end = landed.agg(F.greatest(F.max("start_index"), F.max(after), F.lit(1))).scalar()
 

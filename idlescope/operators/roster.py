@@ -22,13 +22,14 @@ def active_roster(directory: DataFrame) -> DataFrame:
     )
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages with what their bodies are: an object, one with a list of users, and that list."""
+def parsed_pages(pages: DataFrame, *more: str) -> DataFrame:
+    """Landed pages with what their bodies are (an object, one with a list of users, and that list),
+    and with the columns named in `more`."""
     body = F.try_parse_json("body")
     resources = F.try_variant_get(body, "$.Resources", "variant")
     return pages.select(
+        *more,
         "page_id",
-        "start_index",
         "http_status",
         F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False)).alias("is_object"),
         F.coalesce(F.schema_of_variant(resources).startswith("ARRAY"), F.lit(False)).alias("has_list"),
