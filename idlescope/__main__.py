@@ -22,9 +22,10 @@ from pyspark.sql import SparkSession
 from idlescope.plans import action_jobs, decision_jobs, detection_jobs, history_jobs, models, owner_jobs, report_jobs
 from idlescope.plans.publish import publish_to_catalog
 from idlescope.policy import Policy
+from idlescope.streaming import confirmations
 from idlescope.streaming import jobs as streaming
 
-JOB_MODULES = (detection_jobs, report_jobs, action_jobs, history_jobs, owner_jobs, decision_jobs, models, streaming)
+JOB_MODULES = (detection_jobs, report_jobs, action_jobs, history_jobs, owner_jobs, decision_jobs, models, streaming, confirmations)
 
 
 def find_job(name: str):
@@ -62,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--test-one", action=argparse.BooleanOptionalAction, help="plan a change to one trial account only")
     parser.add_argument("--checked", action=argparse.BooleanOptionalAction, help="publish a roster only if the export is sound")
     parser.add_argument("--schema", help="catalog schema whose tables the job replaces")
+    parser.add_argument("--wait-days", type=int, help="days that a planned change may stay unconfirmed")
+    parser.add_argument("--complete-until", type=dt.date.fromisoformat, help="last day whose directory exports have all arrived")
     parser.add_argument("--proposed", nargs="+", metavar="SETTING=VALUE", type=lambda text: text.split("=", 1),
                         help="a second policy to compare with, as changes to the first; lists are separated by commas")
     parser.add_argument("--table", help="replace this catalog table (schema.name) with the result")
@@ -86,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
         if "proposed" not in params:
             raise SystemExit(f"{args.job} compares no policies")
         kwargs["proposed"] = changed_policy(kwargs.get("policy", Policy()), dict(args.proposed))
-    for name in ("safelist", "dry_run", "test_one", "checked", "schema"):
+    for name in ("safelist", "dry_run", "test_one", "checked", "schema", "wait_days", "complete_until"):
         if getattr(args, name) is not None:
             if name not in params:
                 raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")

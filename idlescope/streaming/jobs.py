@@ -33,35 +33,40 @@ from idlescope.sources import tables
 from idlescope.sources.audit import flat_events
 
 
-def audit_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The audit log as a stream of files, in arrival order, with the declared schema.
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table as a stream of files, in arrival order, with its declared schema.
 
-    The log may be a folder of Parquet files or a single file; a single file is read
+    The table may be a folder of Parquet files or a single file; a single file is read
     through its folder with a file-name filter."""
-    path = tables.table_path(tables_dir, "audit_events").rstrip("/")
-    reader = spark.readStream.schema(tables.AUDIT_EVENTS_SCHEMA)
+    path = tables.table_path(tables_dir, name).rstrip("/")
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_single_file(spark, path):
+    if not _is_single_file(tables.read_table(spark, tables_dir, name), path):
         return reader.parquet(path)
-    folder, name = path.rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    folder, file = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", file).parquet(folder)
+
+
+def audit_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The audit log as a stream of files."""
+    return table_stream(spark, tables_dir, "audit_events", max_files_per_trigger)
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
+def _is_single_file(table: DataFrame, path: str) -> bool:
     """Whether a path names one file rather than a folder, asked through Spark's own file
     listing so it works on any Hadoop-compatible store."""
-    files = spark.read.schema(tables.AUDIT_EVENTS_SCHEMA).parquet(path).inputFiles()
+    files = table.inputFiles()
     return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == path.rsplit("/", 1)[-1]
 
 
-def _checkpoint(spark: SparkSession, namespace: str, job: str) -> str:
+def checkpoint_location(spark: SparkSession, namespace: str, job: str) -> str:
     """Stream progress lives beside the tables it writes, so a table and the record of
     what it already holds are always moved, kept or dropped together."""
     return table_location(spark, os.path.join("_streams", job), namespace)
 
 
-def _run(stream_writer, available_now: bool, processing_time: str) -> StreamingQuery:
+def run_stream(stream_writer, available_now: bool, processing_time: str) -> StreamingQuery:
     if available_now:
         query = stream_writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -69,7 +74,7 @@ def _run(stream_writer, available_now: bool, processing_time: str) -> StreamingQ
     return stream_writer.trigger(processingTime=processing_time).start()
 
 
-def _stored(spark: SparkSession, found: DataFrame | None, schema: str) -> DataFrame:
+def stored_rows(spark: SparkSession, found: DataFrame | None, schema: str) -> DataFrame:
     """A stored table, or no rows with its schema when nothing has arrived yet."""
     empty = empty_frame(spark, schema)
     return empty if found is None else found.select(*empty.columns)
@@ -93,9 +98,9 @@ def start_audit_ingest(spark: SparkSession, tables_dir: str, available_now: bool
     writer = (
         audit_stream(spark, tables_dir, max_files_per_trigger)
         .writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", _checkpoint(spark, r.namespace, "audit_ingest"))
+        .option("checkpointLocation", checkpoint_location(spark, r.namespace, "audit_ingest"))
     )
-    return _run(writer, available_now, processing_time)
+    return run_stream(writer, available_now, processing_time)
 
 
 def audit_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +108,7 @@ def audit_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     stops and restarts; returns the table (one row per event_id, all log columns)."""
     start_audit_ingest(spark, tables_dir)
     r = Review(spark, tables_dir)
-    return _stored(spark, read_events(spark, table_location(spark, "audit_events_stream", r.namespace)), tables.AUDIT_EVENTS_SCHEMA)
+    return stored_rows(spark, read_events(spark, table_location(spark, "audit_events_stream", r.namespace)), tables.AUDIT_EVENTS_SCHEMA)
 
 
 # -- per-account state -------------------------------------------------------------------------
@@ -122,12 +127,12 @@ def _state_job(spark: SparkSession, tables_dir: str, name: str, keep, agg, value
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: write_batch(batch, target, batch_id))
-        .option("checkpointLocation", _checkpoint(spark, r.namespace, name))
+        .option("checkpointLocation", checkpoint_location(spark, r.namespace, name))
     )
-    _run(writer, available_now, processing_time)
+    run_stream(writer, available_now, processing_time)
     changes = read_batches(spark, target)
     found = None if changes is None else changes.groupBy("email").agg(agg(value).alias(value))
-    return _stored(spark, found, f"email STRING, {value} TIMESTAMP")
+    return stored_rows(spark, found, f"email STRING, {value} TIMESTAMP")
 
 
 def streaming_last_login_state(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
@@ -180,10 +185,10 @@ def _signal_store(spark: SparkSession, tables_dir: str, policy: Policy, max_file
     writer = (
         audit_stream(spark, tables_dir, max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, number: write_batch(_daily_signals(flat_events(batch), policy), target, number))
-        .option("checkpointLocation", _checkpoint(spark, r.namespace, name))
+        .option("checkpointLocation", checkpoint_location(spark, r.namespace, name))
     )
-    _run(writer, True, "")
-    return _stored(spark, read_batches(spark, target), DAILY_SIGNALS)
+    run_stream(writer, True, "")
+    return stored_rows(spark, read_batches(spark, target), DAILY_SIGNALS)
 
 
 def daily_signal_store(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
@@ -233,13 +238,13 @@ def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events
     writer = (
         audit_stream(spark, tables_dir, max_files_per_trigger)
         .writeStream.foreachBatch(process)
-        .option("checkpointLocation", _checkpoint(spark, r.namespace, name))
+        .option("checkpointLocation", checkpoint_location(spark, r.namespace, name))
     )
-    _run(writer, available_now, processing_time)
+    run_stream(writer, available_now, processing_time)
     windows = read_batches(spark, result_path)
     if windows is not None:
         windows = windows.join(windows.groupBy(PART_COLUMN).agg(F.max("batch").alias("batch")), [PART_COLUMN, "batch"])
-    return _stored(spark, windows, schema)
+    return stored_rows(spark, windows, schema)
 
 
 def _hour(ts: str) -> F.Column:
