@@ -1,7 +1,8 @@
 """URL filters: host and path rules, and a character model for URLs that no rule decides.
 
-Two variable-order Markov models are learned, one from accepted and one from rejected URLs. A
-character's probability after the three before it falls back, in shares that follow the evidence,
+Two variable-order Markov models are learned, one from accepted and one from rejected URLs. They do
+not see the parts that the rules look at, which tell what rule fits and nothing about other URLs.
+A character's probability after the three before it falls back, in shares that follow the evidence,
 on shorter contexts. A URL passes if the difference of its two log-likelihoods per character
 reaches a threshold, calibrated on accepted URLs that the models have not seen. Everything is a
 DataFrame expression.
@@ -9,12 +10,15 @@ DataFrame expression.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from idlescope.plans.publish import checkpoint_root
+
 ORDER = 4
 
 #: Characters are folded to these; letters stay, digits become 0 and all others *. The 38 symbols
@@ -46,6 +50,18 @@ def matched(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
+def undecided_part(url: Column, rules: tuple[Rule, ...]) -> Column:
+    """What the rules do not look at in a URL.
+
+    The host loses the labels at its end that occur in rules, the path as many segments as the rules'
+    longest path has. Without `://` the whole text is left."""
+    labels = "|".join(sorted({re.escape(label) for rule in rules for label in rule.host.split(".")}))
+    depth = max((rule.path.rstrip("/").count("/") for rule in rules), default=0)
+    host, _ = parts(url)
+    rest = F.regexp_replace(F.regexp_replace(url, "^.*?://[^/?#]*", ""), f"^(/[^/?#]*){{0,{depth}}}", "")
+    return F.when(F.instr(url, "://") > 0, F.concat(F.regexp_replace(host, f"(^|\\.)(({labels})(\\.|$))+$", ""), rest)).otherwise(url)
+
+
 def sequences(text: Column) -> Column:
     """Every character with the ORDER - 1 before it; a start and an end mark count as characters."""
     folded = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]", "0"), "[^a-z0\\-._/?=&%]", "*")
@@ -75,23 +91,28 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url", least_rec
     """The pages with host, path, rule, verdict and url_score after them.
 
     The rules decide where one fits, and label the URLs from which the models learn; one in five of
-    the labelled URLs only calibrates. The threshold lets `least_recall` of the accepted ones pass,
-    and is 0 where there are none. URLs without `://` are judged by their whole text, a null one as
-    empty. Columns of the pages with these five names are replaced.
+    the labelled URLs only calibrates. The threshold lets `least_recall` of the accepted ones pass
+    and is never above 0, so that a URL more like accepted ones always passes. URLs without `://`
+    are judged by their whole text, a null one as empty. Columns of the pages with these five names
+    are replaced.
     """
     host, path = parts(F.col(url))
     rows = pages.drop("host", "path", "rule", "verdict", "url_score").withColumns({"host": host, "path": path})
     rows = rows.withColumns({"_rule": matched(F.col("host"), F.col("path"), rules), "_url": F.coalesce(F.col(url), F.lit(""))})
     urls = rows.groupBy("_url").agg(F.first("_rule.verdict").alias("label")).withColumn("calibrates", F.pmod(F.xxhash64("_url"), F.lit(5)) == 0)
-    spread = urls.withColumn("seq", F.explode(sequences(F.regexp_replace("_url", "^[^:]*://", ""))))
+    # A URL gives a row for each character, so URLs stay spread over many tasks however small they are.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = urls.repartition(tasks, "_url").withColumn("seq", F.explode(sequences(undecided_part(F.col("_url"), rules))))
     learned = lambda verdict: F.count_if((F.col("label") == verdict) & ~F.col("calibrates"))
     counts = spread.groupBy("seq").agg(learned("allow").alias("accepted"), learned("block").alias("rejected"))
     ratios = likelihood_ratios(counts)
+    checkpoint_root(pages.sparkSession)
     scores = spread.join(F.broadcast(ratios), "seq").groupBy("_url").agg(
         F.avg("ratio").alias("url_score"), F.first("label").alias("label"), F.first("calibrates").alias("calibrates")
-    )
+    ).checkpoint()
     accepted = scores.filter("label = 'allow' AND calibrates")
-    threshold = accepted.agg(F.percentile_approx("url_score", 1 - least_recall)).first()[0] or 0.0
+    threshold = accepted.agg(F.percentile_approx("url_score", 1 - least_recall)).first()[0]
+    threshold = min(threshold or 0.0, 0.0)
     judged = rows.join(scores.select("_url", "url_score"), "_url").withColumns({
         "rule": F.col("_rule.rule"),
         "verdict": F.coalesce("_rule.verdict", F.when(F.col("url_score") >= threshold, "allow").otherwise("block")),
