@@ -102,11 +102,11 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url", least_rec
     urls = rows.groupBy("_url").agg(F.first("_rule.verdict").alias("label")).withColumn("calibrates", F.pmod(F.xxhash64("_url"), F.lit(5)) == 0)
     # A URL gives a row for each character, so URLs stay spread over many tasks however small they are.
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = urls.repartition(tasks, "_url").withColumn("seq", F.explode(sequences(undecided_part(F.col("_url"), rules))))
+    spread = urls.repartition(tasks, F.xxhash64("_url")).withColumn("seq", F.explode(sequences(undecided_part(F.col("_url"), rules))))
     learned = lambda verdict: F.count_if((F.col("label") == verdict) & ~F.col("calibrates"))
     counts = spread.groupBy("seq").agg(learned("allow").alias("accepted"), learned("block").alias("rejected"))
-    ratios = likelihood_ratios(counts)
     checkpoint_root(pages.sparkSession)
+    ratios = likelihood_ratios(counts.checkpoint())
     scores = spread.join(F.broadcast(ratios), "seq").groupBy("_url").agg(
         F.avg("ratio").alias("url_score"), F.first("label").alias("label"), F.first("calibrates").alias("calibrates")
     ).checkpoint()
