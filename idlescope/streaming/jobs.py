@@ -4,9 +4,9 @@ Each job reads the log as a stream with a declared schema and keeps its progress
 checkpoint beside its output tables, so a stopped job resumes where it left off.
 Every micro-batch only adds files: new events by event_id, or the accounts and windows that
 the batch changed, under the batch's number. A batch replayed after a stop adds what is
-missing and nothing twice, and no earlier batch is ever rewritten. Windowed results are recomputed from the de-duplicated events of the dates a batch
-touches, so a late row however late lands in its window and copies count once, without
-keeping every event id in streaming state.
+missing and nothing twice, and no earlier batch is ever rewritten. Hourly results are counted again
+from the de-duplicated events of the hours a batch touches, so a late row however late lands in its
+window and copies count once, without keeping every event id in streaming state.
 
 The registered jobs drain what is available (trigger availableNow) and return the result
 table; `start_*` variants keep running on a processing-time trigger.
@@ -27,7 +27,7 @@ from idlescope.functions.columns import empty_frame, is_human, utc_date
 from idlescope.operators import detection, signals
 from idlescope.plans.publish import table_location
 from idlescope.plans.review import Review
-from idlescope.plans.tables import PART_COLUMN, merge_events, read_batches, read_events, read_partitions, write_batch
+from idlescope.plans.tables import merge_events, read_batches, read_events, read_partitions, write_batch
 from idlescope.policy import DEFAULT_POLICY, Policy
 from idlescope.sources import tables
 from idlescope.sources.audit import flat_events
@@ -212,28 +212,36 @@ def inactive_from_signals(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
 # -- windowed counts ------------------------------------------------------------------------------
 
+HOUR = 3_600_000_000  # microseconds
+
 
 def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events, aggregate,
                   schema: str, available_now: bool, processing_time: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Add the batch's selected events to a de-duplicated event table, then recompute the
-    windows of every date the batch touched from that table and store them under the batch's
-    number. Reading takes each date's windows from the last batch that touched it."""
+    """Add the batch's selected events to a de-duplicated event table, then count the hours that the
+    batch touched again from that table and store them under the batch's number. Reading takes each
+    hour from the last batch that touched it."""
     r = Review(spark, tables_dir)
     events_path = table_location(spark, f"{name}_events", r.namespace)
     result_path = table_location(spark, name, r.namespace)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The selected rows (a few narrow columns) are read three times: kept once.
+        # The selected rows (a few narrow columns) are read several times: kept once.
         selected = select_events(flat_events(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             dates = _touched_dates(selected)
             if not dates:
                 return
             merge_events(selected, events_path, read_back=False)
+            hours = selected.select(_hour("event_time").alias("window_start")).distinct()
+            span = hours.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_start"))).first()
+            if span[0] is None:
+                return
+            # The bounds reach the scan, which skips files of earlier batches without these hours.
+            start, end = (F.timestamp_micros(F.lit(moment)) for moment in (span[0], span[1] + HOUR))
+            recent = read_partitions(batch.sparkSession, events_path, dates).where((F.col("event_time") >= start) & (F.col("event_time") < end))
+            write_batch(aggregate(recent).join(hours, "window_start", "left_semi"), result_path, batch_id)
         finally:
             selected.unpersist()
-        recent = read_partitions(batch.sparkSession, events_path, dates)
-        write_batch(aggregate(recent).withColumn(PART_COLUMN, utc_date("window_start")), result_path, batch_id)
 
     writer = (
         audit_stream(spark, tables_dir, max_files_per_trigger)
@@ -243,7 +251,7 @@ def _windowed_job(spark: SparkSession, tables_dir: str, name: str, select_events
     run_stream(writer, available_now, processing_time)
     windows = read_batches(spark, result_path)
     if windows is not None:
-        windows = windows.join(windows.groupBy(PART_COLUMN).agg(F.max("batch").alias("batch")), [PART_COLUMN, "batch"])
+        windows = windows.join(windows.groupBy("window_start").agg(F.max("batch").alias("batch")), ["window_start", "batch"])
     return stored_rows(spark, windows, schema)
 
 
