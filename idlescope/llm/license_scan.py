@@ -119,16 +119,25 @@ def scan_text(text: str | None, phrases: ahocorasick.Automaton, accepted: tuple[
     labels: set[str] = set()
     tagged = False
     starts = []
+    longest = None  # start, end and label of the last further phrase that no longer one holds
     for end, (phrase, label, more) in phrases.iter(line):
         pieces += 1
         if label:
             own.add(label)
             starts.append(end - len(phrase) - 1)
         elif more:
-            labels.add(more)
+            start = end - len(phrase)
+            if longest and (end == longest[1] or start <= longest[0]):
+                pieces -= 1
+            elif longest:
+                labels.add(longest[2])
+            if not longest or end > longest[1]:
+                longest = start, end, more
         else:
             tagged = True
             pieces -= 1
+    if longest:
+        labels.add(longest[2])
     for start in sorted(starts):
         word += line.count(" ", at, start)
         at, n = start, n + 1
@@ -147,7 +156,8 @@ def scan(text: Column, phrases: dict[str, str] = PHRASES, more: dict[str, str] =
     """What each whole text says about its licence; a null text counts as empty.
 
     n_words; n_phrases, first_word, last_word and phrase_labels for the located phrases (words
-    counted from 0, null without a place); labels with those of further phrases and of tags;
+    counted from 0, null without a place); labels with those of further phrases (the longest where one holds
+    another, so `CC BY-NC` is not `cc-by`) and of tags;
     permitted: whether every tag's expression is met by accepted licences, null without a tag;
     score from 0 (no evidence) towards 1: each phrase halves the doubt, each tag quarters it.
     """

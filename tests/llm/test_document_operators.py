@@ -162,3 +162,15 @@ def test_conversations_with_very_long_texts_read_back(spark):
 
     assert got[1]["n_turns"] == 2 and got[1]["loss_chars"] == 2 and got[2]["n_turns"] == 1
     assert got[1]["turns_sha256"] == hashlib.sha256(f"user\n{long}\nassistant\nok\n".encode()).hexdigest()
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Shared under CC BY-NC 4.0", ["cc-by-nc"]),
+    ("CC BY-NC for photos, CC BY for text", ["cc-by", "cc-by-nc"]),
+    ("CC BY, then CC BY-SA, public domain", ["cc-by", "cc-by-sa", "public-domain"]),
+    ("GNU Lesser General Public License", ["gpl", "lgpl"]),
+    ("cc bye", []),
+])
+def test_longest_licence_phrase_wins(text, labels):
+    phrases = license_scan.automaton(license_scan.PHRASES, license_scan.MORE_PHRASES)
+    assert license_scan.scan_text(text, phrases)[5] == labels
