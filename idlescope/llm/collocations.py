@@ -21,12 +21,18 @@ from pyspark.sql.window import Window
 from idlescope.llm import text_arrays as ta
 from idlescope.plans.publish import checkpoint_root
 
-#: Fewer shards leave fewer phrases for the second count. A shard's number takes 2 bits of a key, its support 5.
-SHARDS, SHARD_BITS, SUPPORT_BITS = 4, 2, 5
+#: Every shard lowers the support and so adds phrases to the second count that are rare in the whole corpus.
+#: A shard's number takes 1 bit of a key, its support 5.
+SHARDS, SHARD_BITS, SUPPORT_BITS = 2, 1, 5
+#: Bits of a key that are shuffled. Phrases that share a key are counted together, which only lets more through.
+KEY_BITS = 48
 MOST_SUPPORT = (1 << SUPPORT_BITS) - 1
 LONGEST = 4
 #: Bits of the filter that carries the phrases found to all tasks (16 MB). A fuller one lets more through, never less.
 FILTER_BITS = 1 << 27
+#: Where a key's two places in the filter begin: its lowest and its highest 27 bits of hash. One place alone lets
+#: through rare phrases in proportion to the phrases found, so their number would grow with the square of the corpus.
+PLACES = SHARD_BITS + SUPPORT_BITS, KEY_BITS - 27
 #: Words held at a time, and bytes of text split into words at a time.
 HELD, SLICE_BYTES = 1 << 20, 1 << 19
 
@@ -66,8 +72,14 @@ def _in_language(hashes: np.ndarray, language: np.ndarray) -> np.ndarray:
 
 
 def _found(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = (hashes >> np.uint64(SHARD_BITS + SUPPORT_BITS)) & np.uint64(FILTER_BITS - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    """Whether both places of each hash are set."""
+    at = np.arange(len(hashes))
+    for shift in PLACES:
+        place = (hashes[at] >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
+        at = at[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    found = np.zeros(len(hashes), bool)
+    found[at] = True
+    return found
 
 
 def _known_pairs(part: Slice, language: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -86,7 +98,7 @@ def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _miner(sizes: tuple[int, ...], pairs):
     """Counts phrases of some sizes for each shard; with a filter of pairs, those made of found pairs only."""
-    low = np.uint64((1 << (SHARD_BITS + SUPPORT_BITS)) - 1)
+    hashed = np.uint64((1 << KEY_BITS) - (1 << (SHARD_BITS + SUPPORT_BITS)))
 
     def count(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
@@ -105,7 +117,7 @@ def _miner(sizes: tuple[int, ...], pairs):
                         whole = known[at + size - 1] - known[at] == size - 1
                         at, hashes = at[whole], hashes[whole]
                     row = part.row[at]
-                    held.append((_in_language(hashes, language[row]) & ~low) | mark[row])
+                    held.append((_in_language(hashes, language[row]) & hashed) | mark[row])
                 words += len(part.hash)
                 if words > HELD:
                     yield from _in_parts(count(held))
@@ -126,7 +138,9 @@ def _counter(filters):
         names = languages[language]
         raw = [x.tobytes() for x in texts]
         said = [b" ".join(raw[i][a:b].split()).decode() for i, a, b in zip(number, start, end)]
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(said, pa.string()), pa.array(n)], ["lang", "phrase", "n"])
+        rows = pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(said, pa.string()), pa.array(n)], ["lang", "phrase", "n"])
+        # Neighbours that begin alike take less room in the shuffle.
+        return rows.sort_by([("lang", "ascending"), ("phrase", "ascending")])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,9 +171,9 @@ def _counter(filters):
 
 def _shared_filter(found: DataFrame):
     """The keys of a frame as a broadcast bitmap of FILTER_BITS, whatever their number."""
-    place = F.shiftrightunsigned("key", SHARD_BITS + SUPPORT_BITS).bitwiseAND(F.lit(FILTER_BITS - 1))
+    places = F.array(*(F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1 for shift in PLACES))
     # Spark's bitmap functions count places and blocks from 1.
-    rows = found.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
+    rows = found.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
     bits = np.zeros(FILTER_BITS // 8, np.uint8)

@@ -7,10 +7,12 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from idlescope.llm import collocations, filter_audit, jobs, term_matrix
+from idlescope.llm import collocations, filter_audit, jobs, term_matrix, text_arrays
 from idlescope.llm.main_text import article, main_text
 
 SAID = "A fox jumps over the lazy dog and then it rests for a long while in the shade."
@@ -92,6 +94,14 @@ def test_collocations(spark, support, most):
     assert sorted(tuple(row) for row in got.collect()) == phrases(TEXTS, support, most)
 
 
+def test_few_rare_phrases_pass_the_filter(spark):
+    hashes = text_arrays.mix(np.arange(1, 1_500_001, dtype=np.uint64))
+    own, others = hashes[:500_000], hashes[500_000:]
+    bits = collocations._shared_filter(spark.createDataFrame(pa.table({"key": own.view(np.int64)}))).value
+    assert collocations._found(own, bits).all()
+    assert collocations._found(others, bits).mean() < 0.001
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang STRING, text STRING")).count() == 0
 
